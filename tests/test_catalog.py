@@ -1,0 +1,16 @@
+import pytest
+
+from seatflow.operators import catalog
+from seatflow.plans import jobs
+from tests.conftest import assert_matches_sql
+
+ORACLES = [
+    ("event_catalog", jobs.event_catalog, catalog.EVENT_CATALOG_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", ORACLES, ids=[o[0] for o in ORACLES])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_matches_oracle(spark, request, folder, name, job, sql):
+    path = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, path), sql, path)
