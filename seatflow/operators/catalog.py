@@ -183,3 +183,98 @@ LEFT JOIN (SELECT event_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE status = 'avai
            FROM seats GROUP BY event_id) c ON c.event_id = e.id
 WHERE e.status = 'active'
 """
+
+_SEAT_COUNTS_SQL = """
+SELECT event_id, COUNT(*) AS n,
+       COUNT(*) FILTER (WHERE status = 'available') AS a,
+       COUNT(*) FILTER (WHERE status = 'reserved') AS r,
+       COUNT(*) FILTER (WHERE status = 'blocked') AS b
+FROM seats GROUP BY event_id
+"""
+
+# Expected result of catalog_search.
+CATALOG_SEARCH_SQL = f"""
+WITH c AS ({_SEAT_COUNTS_SQL}),
+e AS (SELECT e.*, COALESCE(c.n, 0) AS n, COALESCE(c.a, 0) AS a
+      FROM show_events e LEFT JOIN c ON c.event_id = e.id WHERE e.status = 'active'),
+s AS (SELECT search_id, lower(COALESCE(q, '')) AS t, category AS cat FROM catalog_searches),
+m AS (SELECT s.search_id, e.id AS event_id, e.n, e.a, e.event_date, e.event_time
+      FROM s JOIN e ON (s.t = '' OR lower(e.title) LIKE '%' || s.t || '%'
+                        OR lower(e.location) LIKE '%' || s.t || '%'
+                        OR lower(e.category) LIKE '%' || s.t || '%')
+                   AND (s.cat IS NULL OR s.cat = '' OR s.cat = 'all' OR e.category = s.cat))
+SELECT search_id, event_id, n AS seats_total, a AS seats_available,
+       CASE WHEN a = 0 THEN 'bad' WHEN a <= 4 THEN 'warn' ELSE 'ok' END AS badge,
+       CAST(ROW_NUMBER() OVER (PARTITION BY search_id ORDER BY event_date, event_time, event_id) AS INTEGER) AS position
+FROM m
+"""
+
+# Expected result of event_occupancy.
+EVENT_OCCUPANCY_SQL = f"""
+WITH c AS ({_SEAT_COUNTS_SQL})
+SELECT e.id AS event_id, e.status, COALESCE(c.n, 0) AS seats_total, COALESCE(c.a, 0) AS seats_available,
+       COALESCE(c.r, 0) AS seats_reserved,
+       CAST(ROW_NUMBER() OVER (ORDER BY e.event_date, e.event_time, e.id) AS INTEGER) AS position
+FROM show_events e LEFT JOIN c ON c.event_id = e.id
+"""
+
+# Expected result of classify_availability.
+CLASSIFY_AVAILABILITY_SQL = f"""
+WITH c AS ({_SEAT_COUNTS_SQL})
+SELECT e.id AS event_id, COALESCE(c.a, 0) AS seats_available,
+       CASE WHEN COALESCE(c.a, 0) = 0 THEN 'bad' WHEN c.a <= 4 THEN 'warn' ELSE 'ok' END AS badge,
+       (e.status = 'active' AND COALESCE(c.a, 0) >= 1) AS can_reserve
+FROM show_events e LEFT JOIN c ON c.event_id = e.id
+"""
+
+# Expected result of sold_out_candidates.
+SOLD_OUT_CANDIDATES_SQL = f"""
+WITH c AS ({_SEAT_COUNTS_SQL})
+SELECT e.id AS event_id, c.n AS seats_total, c.r AS seats_reserved, c.b AS seats_blocked
+FROM show_events e JOIN c ON c.event_id = e.id
+WHERE e.status = 'active' AND c.n > 0 AND c.a = 0
+"""
+
+# Expected result of listing_labels.
+LISTING_LABELS_SQL = f"""
+WITH c AS ({_SEAT_COUNTS_SQL})
+SELECT e.id AS event_id,
+       CASE WHEN e.price = 0 THEN 'Darmowe'
+            ELSE replace(CAST(CAST(e.price AS DECIMAL(18, 2)) AS VARCHAR), '.', ',') || ' zł' END AS price_label,
+       CAST(day(e.event_date) AS VARCHAR) || ' ' ||
+       (['stycznia', 'lutego', 'marca', 'kwietnia', 'maja', 'czerwca', 'lipca', 'sierpnia',
+         'września', 'października', 'listopada', 'grudnia'])[month(e.event_date)] || ' ' ||
+       lpad(CAST(year(e.event_date) AS VARCHAR), 4, '0') AS date_label,
+       CAST(COALESCE(c.a, 0) AS VARCHAR) || '/' || CAST(COALESCE(c.n, 0) AS VARCHAR) AS seats_label,
+       CASE WHEN e.title IS NULL OR e.title = '' THEN '-' ELSE e.title END AS title_label
+FROM show_events e LEFT JOIN c ON c.event_id = e.id
+WHERE e.status = 'active'
+"""
+
+# Expected result of classify_venues.
+CLASSIFY_VENUES_SQL = """
+SELECT id AS event_id,
+  CASE WHEN contains(lower(category), 'sport') THEN 'sport'
+       WHEN contains(lower(category), 'konferencja') THEN 'conference'
+       WHEN contains(lower(category), 'warsztat') THEN 'workshop'
+       WHEN contains(lower(category), 'teatr') THEN 'theatre'
+       ELSE 'concert' END AS layout_type,
+  CASE WHEN contains(lower(category), 'sport') THEN 'Układ sportowy'
+       WHEN contains(lower(category), 'konferencja') THEN 'Układ konferencyjny'
+       WHEN contains(lower(category), 'warsztat') THEN 'Układ warsztatowy'
+       WHEN contains(lower(category), 'teatr') THEN 'Układ teatralny'
+       WHEN contains(lower(template), 'concert') OR contains(lower(category), 'koncert') THEN 'Układ koncertowy'
+       ELSE 'Układ standardowy' END AS layout_name
+FROM show_events
+"""
+
+# Expected result of event_layout_mismatch.
+EVENT_LAYOUT_MISMATCH_SQL = f"""
+WITH c AS ({_SEAT_COUNTS_SQL}),
+x AS (SELECT e.id AS event_id, e.rows_count, e.seats_per_row,
+             CASE WHEN e.rows_count >= 1 AND e.seats_per_row >= 1
+                  THEN CAST(e.rows_count AS BIGINT) * e.seats_per_row ELSE 0 END AS expected_seats,
+             COALESCE(c.n, 0) AS actual_seats
+      FROM show_events e LEFT JOIN c ON c.event_id = e.id)
+SELECT * FROM x WHERE expected_seats <> actual_seats
+"""

@@ -5,8 +5,9 @@ declared schemas and returns a lazy DataFrame; nothing is collected."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seatflow.operators import catalog
+from seatflow.operators import catalog, integrity, reports, seating
 from seatflow.sources.tables import load_tables, read_table
 
 
@@ -48,3 +49,169 @@ def classify_venues(spark: SparkSession, path: str) -> DataFrame:
 def event_layout_mismatch(spark: SparkSession, path: str) -> DataFrame:
     """Events whose seat count disagrees with their declared size."""
     return catalog.event_layout_mismatch(load_tables(spark, path))
+
+
+# --- seat grids and seat maps -------------------------------------------------
+
+def generate_seat_grid(spark: SparkSession, path: str) -> DataFrame:
+    """Default seat grid of every event from its declared size and base price."""
+    return seating.generate_seat_grid(read_table(spark, path, "show_events"))
+
+
+def generate_seats_from_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Seat grids shaped by prioritised row and seat range rules."""
+    return seating.generate_seats_from_rules(read_table(spark, path, "show_events"),
+                                             read_table(spark, path, "seat_rules"))
+
+
+def seat_map_positions(spark: SparkSession, path: str) -> DataFrame:
+    """Place of every seat in its event's seat map."""
+    return seating.seat_map_positions(read_table(spark, path, "seats"))
+
+
+def classify_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Display class and selectability of every seat."""
+    return seating.classify_seats(read_table(spark, path, "seats"))
+
+
+def assign_stands(spark: SparkSession, path: str) -> DataFrame:
+    """Stand of every seat of a sports event."""
+    return seating.assign_stands(load_tables(spark, path)).drop("status")
+
+
+def stand_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    """Seats and free seats per sports event and stand."""
+    return seating.stand_occupancy(load_tables(spark, path))
+
+
+def occupancy_by_row(spark: SparkSession, path: str) -> DataFrame:
+    """Seat counts by status per event and row."""
+    return seating.occupancy_by_row(read_table(spark, path, "seats"))
+
+
+def adjacent_free_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Maximal runs of side-by-side free seats per row."""
+    return seating.adjacent_free_blocks(read_table(spark, path, "seats"))
+
+
+def duplicate_seat_positions(spark: SparkSession, path: str) -> DataFrame:
+    """Seat positions held by more than one seat row."""
+    return seating.duplicate_seat_positions(read_table(spark, path, "seats"))
+
+
+def admin_seat_maps(spark: SparkSession, path: str) -> DataFrame:
+    """Administrator seat view of every event."""
+    return seating.admin_seat_maps(load_tables(spark, path))
+
+
+def event_seat_maps(spark: SparkSession, path: str) -> DataFrame:
+    """Public event pages for every event that open baskets refer to."""
+    return seating.event_seat_maps(load_tables(spark, path), read_table(spark, path, "baskets"))
+
+
+# --- reservation reports ------------------------------------------------------
+
+def reservation_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One line per reserved seat with reservation, event and seat fields."""
+    return reports.reservation_lines(load_tables(spark, path))
+
+
+def reservation_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Admin ledger, newest first."""
+    return reports.reservation_ledger(load_tables(spark, path))
+
+
+def reservation_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Nested ticket documents."""
+    return reports.reservation_tickets(load_tables(spark, path))
+
+
+def ticket_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """Resolve every code typed into the cancellation log to its ticket."""
+    typed = read_table(spark, path, "cancel_requests").select(F.col("reservation_code").alias("code"))
+    return reports.ticket_lookup(load_tables(spark, path), typed)
+
+
+SEARCH_TEXT = "ka a"
+
+
+def search_reservations(spark: SparkSession, path: str, q: str = SEARCH_TEXT) -> DataFrame:
+    """Ledger search for a typed text across name, email and event title."""
+    return reports.search_reservations(load_tables(spark, path), q)
+
+
+def recent_reservations(spark: SparkSession, path: str) -> DataFrame:
+    """The five newest reservations."""
+    return reports.recent_reservations(load_tables(spark, path), 5)
+
+
+def dashboard_figures(spark: SparkSession, path: str) -> DataFrame:
+    """The admin dashboard's five headline figures."""
+    return reports.dashboard_figures(load_tables(spark, path))
+
+
+def basket_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Price every open basket without booking it."""
+    return reports.basket_quotes(read_table(spark, path, "seats"), read_table(spark, path, "baskets"))
+
+
+def ledger_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Display fields of the admin ledger."""
+    return reports.ledger_labels(load_tables(spark, path))
+
+
+def ticket_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Printable seat lines of every ticket."""
+    return reports.ticket_labels(load_tables(spark, path))
+
+
+def attendee_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Door list per event."""
+    return reports.attendee_manifest(load_tables(spark, path))
+
+
+def seat_link_history(spark: SparkSession, path: str) -> DataFrame:
+    """Reservation history and current holder of every linked seat."""
+    return reports.seat_link_history(load_tables(spark, path))
+
+
+def event_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Seats sold, reservations and revenue per event."""
+    return reports.event_revenue(load_tables(spark, path))
+
+
+def category_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Events, seats and revenue per stored category."""
+    return reports.category_summary(load_tables(spark, path))
+
+
+def customer_bookings(spark: SparkSession, path: str) -> DataFrame:
+    """Bookings, seats and amount due per customer email."""
+    return reports.customer_bookings(load_tables(spark, path))
+
+
+def event_sales_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Daily bookings per event with a running seat total."""
+    return reports.event_sales_timeline(load_tables(spark, path))
+
+
+# --- integrity ----------------------------------------------------------------
+
+def check_constraints(spark: SparkSession, path: str) -> DataFrame:
+    """Breaches of declared keys, NOT NULLs, unique codes and references."""
+    return integrity.check_constraints(load_tables(spark, path))
+
+
+def double_booked_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Seats held by more than one active reservation."""
+    return integrity.double_booked_seats(load_tables(spark, path))
+
+
+def seat_reservation_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    """Seat status that disagrees with active reservations."""
+    return integrity.seat_reservation_mismatches(load_tables(spark, path))
+
+
+def reservations_without_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Reservations that no ticket or report can show."""
+    return integrity.reservations_without_seats(load_tables(spark, path))
