@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatflow.operators import catalog, integrity, reports, seating
-from seatflow.sources.tables import load_tables, read_table
+from seatflow.operators import booking, catalog, changes, identity, integrity, reports, seating, validation
+from seatflow.sources import commands
+from seatflow.sources.tables import load_tables, read_log, read_table
 
 
 def event_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -215,3 +216,136 @@ def seat_reservation_mismatches(spark: SparkSession, path: str) -> DataFrame:
 def reservations_without_seats(spark: SparkSession, path: str) -> DataFrame:
     """Reservations that no ticket or report can show."""
     return integrity.reservations_without_seats(load_tables(spark, path))
+
+
+# --- validation and booking ---------------------------------------------------
+
+SALT_KEY = "spark.seatflow.codeSalt"
+
+
+def code_salt(spark: SparkSession) -> str:
+    """Secret salt for reservation codes, from the session configuration."""
+    return spark.conf.get(SALT_KEY, identity.DEFAULT_SALT)
+
+
+def booking_log(spark: SparkSession, path: str) -> DataFrame:
+    """The booking request log, typed, one row per seq."""
+    return read_log(spark, path, "booking_requests")
+
+
+def validate_booking_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Validation outcome and normalised seat list of every booking request."""
+    return validation.validate_booking_requests(booking_log(spark, path))
+
+
+def check_booking_availability(spark: SparkSession, path: str) -> DataFrame:
+    """Each valid request checked alone against the snapshot."""
+    checked = validation.with_booking_checks(booking_log(spark, path)).filter("ok")
+    return booking.check_booking_availability(checked, load_tables(spark, path))
+
+
+def apply_bookings(spark: SparkSession, path: str) -> booking.BookingResult:
+    """Apply the whole booking log to the snapshot in ``path``."""
+    return booking.book_seats(load_tables(spark, path), booking_log(spark, path), code_salt(spark))
+
+
+def book_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Outcome of every booking request, first come, first served."""
+    return apply_bookings(spark, path).outcomes
+
+
+def booking_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """The ticket of every winning booking request."""
+    t = load_tables(spark, path)
+    result = booking.book_seats(t, booking_log(spark, path), code_salt(spark))
+    return booking.booking_tickets(t, result).drop("reservation_code")
+
+
+def booking_outcome_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Requests and booked seats per event and outcome."""
+    log = booking_log(spark, path)
+    result = booking.book_seats(load_tables(spark, path), log, code_salt(spark))
+    return booking.booking_outcome_summary(log, result)
+
+
+def event_demand_vs_capacity(spark: SparkSession, path: str) -> DataFrame:
+    """Demand against free capacity per event."""
+    return booking.event_demand_vs_capacity(load_tables(spark, path), booking_log(spark, path))
+
+
+def seat_demand(spark: SparkSession, path: str) -> DataFrame:
+    """Seat heat map of valid requests."""
+    return booking.seat_demand(load_tables(spark, path), booking_log(spark, path))
+
+
+def approx_distinct_bookers(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct people trying to book each event."""
+    return booking.approx_distinct_bookers(booking_log(spark, path))
+
+
+def approx_top_requested_seats(spark: SparkSession, path: str) -> DataFrame:
+    """The ten most requested seats of each event."""
+    return booking.approx_top_requested_seats(load_tables(spark, path), booking_log(spark, path))
+
+
+# --- administrator commands ---------------------------------------------------
+
+def admin_log(spark: SparkSession, path: str) -> DataFrame:
+    """Administrator commands parsed into typed rows, one per seq."""
+    return commands.parse_admin_commands(read_log(spark, path, "admin_commands"))
+
+
+def parse_admin_commands(spark: SparkSession, path: str) -> DataFrame:
+    """Typed administrator commands with malformed bodies flagged."""
+    return admin_log(spark, path).select(*commands.PARSED_COLUMNS)
+
+
+def validate_event_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Server-side check of event-creation commands."""
+    return validation.validate_event_payloads(admin_log(spark, path)).select("seq", "ok", "reason")
+
+
+def validate_seat_edits(spark: SparkSession, path: str) -> DataFrame:
+    """Check of seat-edit commands against the seats table."""
+    return validation.validate_seat_edits(admin_log(spark, path), read_table(spark, path, "seats")) \
+        .select("seq", "ok", "reason")
+
+
+def create_events(spark: SparkSession, path: str) -> DataFrame:
+    """Outcome of every event-creation command."""
+    return changes.create_events(load_tables(spark, path), admin_log(spark, path)).outcomes
+
+
+def check_layout_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Every event patch checked alone against the stored event."""
+    return changes.check_layout_changes(load_tables(spark, path), admin_log(spark, path))
+
+
+def update_events(spark: SparkSession, path: str) -> DataFrame:
+    """Outcome of every event patch applied in arrival order."""
+    return changes.update_events(load_tables(spark, path), admin_log(spark, path)).outcomes
+
+
+def reprice_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Every seat priced from its event's current base price."""
+    return changes.reprice_seats(load_tables(spark, path))
+
+
+def rebuild_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Seats of every eligible draft event after rebuilding its layout."""
+    return changes.rebuild_seats(load_tables(spark, path)).outcomes
+
+
+def remove_events(spark: SparkSession, path: str) -> DataFrame:
+    """Outcome of every removal command."""
+    return changes.remove_events(load_tables(spark, path), admin_log(spark, path)).outcomes
+
+
+def edit_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Final state of every seat changed by accepted seat edits."""
+    return changes.edit_seats(load_tables(spark, path), admin_log(spark, path)).outcomes
+
+
+def cancel_reservations(spark: SparkSession, path: str) -> DataFrame:
+    """Outcome of every cancellation command."""
+    return changes.cancel_reservations(load_tables(spark, path), read_log(spark, path, "cancel_requests")).outcomes
