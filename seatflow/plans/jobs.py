@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatflow.operators import booking, catalog, changes, identity, integrity, reports, seating, validation
-from seatflow.sources import commands
+from seatflow.session import scratch_path
+from seatflow.sources import commands, documents, snapshot
 from seatflow.sources.tables import load_tables, read_log, read_table
+from seatflow.streaming import desk
 
 
 def event_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -349,3 +351,40 @@ def edit_seats(spark: SparkSession, path: str) -> DataFrame:
 def cancel_reservations(spark: SparkSession, path: str) -> DataFrame:
     """Outcome of every cancellation command."""
     return changes.cancel_reservations(load_tables(spark, path), read_log(spark, path, "cancel_requests")).outcomes
+
+
+# --- snapshots and documents --------------------------------------------------
+
+def load_ticketing_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Rows read per snapshot table with declared types and defaults."""
+    return snapshot.load_report(spark, path)
+
+
+def write_snapshot(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the snapshot in ``path`` as a new version (to ``out``, or a fresh
+    folder below the checkpoint root) and report the rows read back."""
+    target = out or scratch_path(spark, "snapshot")
+    return snapshot.table_counts(snapshot.write_snapshot(load_tables(spark, path), target))
+
+
+def export_documents(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Export listings, event pages and tickets as JSON documents."""
+    target = out or scratch_path(spark, "documents")
+    return documents.export_documents(load_tables(spark, path), target)
+
+
+# --- streaming desk -----------------------------------------------------------
+
+def stream_bookings(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Run the streaming booking desk over both logs of ``path`` and return
+    every outcome it committed."""
+    work = work or scratch_path(spark, "desk")
+    desk.run_desk(spark, path, work, code_salt(spark))
+    return desk.desk_outcomes(spark, work).drop("event_id")
+
+
+def stream_availability(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Run the streaming desk and report free seats per event afterwards."""
+    work = work or scratch_path(spark, "desk")
+    desk.run_desk(spark, path, work, code_salt(spark))
+    return desk.desk_availability(spark, load_tables(spark, path), work)

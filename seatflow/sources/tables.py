@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,21 @@ class Tables:
     seats: DataFrame
     reservations: DataFrame
     links: DataFrame
+    # Highest id ever handed out per table, as recorded with a snapshot; ids
+    # of deleted rows stay used, so new ids start above max(mark, max(id)).
+    marks: dict = field(default_factory=dict)
+
+    def mark(self, name: str) -> int:
+        """High-water mark of table ``name`` (a snapshot table name)."""
+        df = self.by_name()[name]
+        row = df.agg(F.max("id").alias("m")).first()
+        current = int(row["m"]) if row and row["m"] is not None else 0
+        return max(current, int(self.marks.get(name, 0)))
+
+    def with_current_marks(self) -> "Tables":
+        """The same tables with every mark raised to the current highest id,
+        taken before a change deletes rows so their ids are never handed out again."""
+        return self.replace(marks={n: self.mark(n) for n in self.by_name()})
 
     def by_name(self) -> dict[str, DataFrame]:
         return {"show_events": self.events, "seats": self.seats,
@@ -25,7 +41,7 @@ class Tables:
 
     def replace(self, **changes: DataFrame) -> "Tables":
         fields = {"events": self.events, "seats": self.seats,
-                  "reservations": self.reservations, "links": self.links}
+                  "reservations": self.reservations, "links": self.links, "marks": self.marks}
         fields.update(changes)
         return Tables(**fields)
 
@@ -60,13 +76,30 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_typed(spark, table_path(path, name), schema, schemas.DEFAULTS.get(name))
 
 
+MARKS_FILE = "_high_water.json"
+
+
+def read_marks(spark: SparkSession, path: str) -> dict:
+    """High-water marks recorded with a snapshot written by this library."""
+    location = f"{path.rstrip('/')}/{MARKS_FILE}"
+    if location.startswith("/") and not os.path.exists(location):
+        return {}
+    try:
+        rows = spark.read.schema("table_name string, high_water bigint").json(location).collect()
+    except Exception:
+        return {}
+    return {r["table_name"]: int(r["high_water"]) for r in rows if r["high_water"] is not None}
+
+
 def load_tables(spark: SparkSession, path: str) -> Tables:
-    """Typed scan of the four snapshot tables below ``path``."""
+    """Typed scan of the four snapshot tables below ``path``, with the id
+    high-water marks recorded there, if any."""
     return Tables(
         events=read_table(spark, path, "show_events"),
         seats=read_table(spark, path, "seats"),
         reservations=read_table(spark, path, "reservations"),
         links=read_table(spark, path, "reservation_seats"),
+        marks=read_marks(spark, path),
     )
 
 
