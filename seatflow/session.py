@@ -66,3 +66,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one write."""
     return f"{checkpoint_root(spark)}/seatflow-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str, **metrics):
+    """Write ``df`` once as Parquet below the checkpoint root and return a
+    DataFrame reading it back.
+
+    This cuts lineage in a single job (a reliable RDD checkpoint computes its
+    input twice unless cached), and the files live in the shared folder, so
+    tasks lost with an executor re-read them instead of recomputing.
+
+    Keyword ``metrics`` (name=aggregate column) are observed while writing;
+    they are returned as a dict alongside the DataFrame, at no extra job.
+    """
+    from pyspark.sql import Observation
+
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    obs = None
+    if metrics:
+        obs = Observation(f"{name}-{path.rsplit('-', 1)[-1]}")
+        df = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
+    df.write.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    if obs is None:
+        return back
+    return back, dict(obs.get)
