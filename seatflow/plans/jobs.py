@@ -11,7 +11,8 @@ from seatflow.operators import booking, catalog, changes, identity, integrity, r
 from seatflow.session import scratch_path
 from seatflow.sources import commands, documents, snapshot
 from seatflow.sources.tables import load_tables, read_log, read_table
-from seatflow.streaming import desk
+from seatflow.plans import replay
+from seatflow.streaming import admin_stream, desk
 
 
 def event_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -388,3 +389,17 @@ def stream_availability(spark: SparkSession, path: str, work: str | None = None)
     work = work or scratch_path(spark, "desk")
     desk.run_desk(spark, path, work, code_salt(spark))
     return desk.desk_availability(spark, load_tables(spark, path), work)
+
+
+# --- administrator stream and full replay --------------------------------------
+
+def stream_admin_commands(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Apply the administrator log as a stream; one outcome per command."""
+    work = work or scratch_path(spark, "admin")
+    admin_stream.run_admin_stream(spark, path, work)
+    return admin_stream.admin_outcomes(spark, work)
+
+
+def apply_all_commands(spark: SparkSession, path: str) -> DataFrame:
+    """Replay all three command logs into the next snapshot; rows per table."""
+    return replay.apply_all_commands(spark, path, salt=code_salt(spark))

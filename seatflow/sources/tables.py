@@ -22,9 +22,13 @@ class Tables:
     # Highest id ever handed out per table, as recorded with a snapshot; ids
     # of deleted rows stay used, so new ids start above max(mark, max(id)).
     marks: dict = field(default_factory=dict)
+    # True right after with_current_marks: the marks already cover every id.
+    marks_current: bool = False
 
     def mark(self, name: str) -> int:
         """High-water mark of table ``name`` (a snapshot table name)."""
+        if self.marks_current and name in self.marks:
+            return int(self.marks[name])
         df = self.by_name()[name]
         row = df.agg(F.max("id").alias("m")).first()
         current = int(row["m"]) if row and row["m"] is not None else 0
@@ -33,7 +37,11 @@ class Tables:
     def with_current_marks(self) -> "Tables":
         """The same tables with every mark raised to the current highest id,
         taken before a change deletes rows so their ids are never handed out again."""
-        return self.replace(marks={n: self.mark(n) for n in self.by_name()})
+        if self.marks_current:
+            return self
+        t = self.replace(marks={n: self.mark(n) for n in self.by_name()})
+        return Tables(events=t.events, seats=t.seats, reservations=t.reservations, links=t.links,
+                      marks=t.marks, marks_current=True)
 
     def by_name(self) -> dict[str, DataFrame]:
         return {"show_events": self.events, "seats": self.seats,
