@@ -82,3 +82,37 @@ def validate_seat_edits(parsed: DataFrame, seats: DataFrame) -> DataFrame:
         (F.col("_seat_found").isNull(), "seat_not_found"),
     )
     return e.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull()).drop("_seat_found")
+
+
+# Unicode white space at either end of a text, as a DuckDB regular expression.
+_EDGE_SPACE_SQL = r"'^[\s\x{0B}\x{85}\p{Z}\x{FEFF}]+|[\s\x{0B}\x{85}\p{Z}\x{FEFF}]+$'"
+
+# Validated booking requests in DuckDB SQL: one row per seq with the reason
+# and the normalised seat list (``seat_list``), as a reusable CTE body.
+VALIDATED_REQUESTS_CTE = f"""
+r AS (SELECT DISTINCT ON (seq) * FROM booking_requests ORDER BY seq),
+x AS (SELECT *, CASE WHEN seat_ids IS NOT NULL THEN seat_ids
+                     WHEN seat_id IS NOT NULL AND seat_id <> '' THEN [seat_id] ELSE CAST([] AS VARCHAR[]) END AS raw
+      FROM r),
+y AS (SELECT *, CASE WHEN event_id IS NULL OR event_id = 0 OR len(raw) = 0 THEN 'missing_event_or_seats'
+                     WHEN first_name IS NULL OR first_name = '' OR last_name IS NULL OR last_name = '' THEN 'missing_name'
+                     WHEN email IS NULL OR NOT contains(email, '@') THEN 'invalid_email'
+                     WHEN phone IS NULL OR length(phone) < 7 THEN 'invalid_phone' END AS pre
+      FROM x),
+z AS (SELECT *, list_transform(raw, lambda e: TRY_CAST(regexp_replace(e, {_EDGE_SPACE_SQL}, '', 'g') AS DOUBLE)) AS nums
+      FROM y),
+w AS (SELECT *, list_filter(list_transform(nums, lambda v: CASE WHEN v <> 0 AND v = floor(v) THEN TRY_CAST(v AS BIGINT) END),
+                            lambda v: v IS NOT NULL) AS whole
+      FROM z),
+validated AS (SELECT seq, ts, event_id, first_name, last_name, email, phone, pre,
+                     CASE WHEN pre IS NULL THEN list_filter(whole, lambda v, i: list_position(whole, v) = i) END AS seat_list,
+                     COALESCE(pre, CASE WHEN pre IS NULL AND len(list_filter(whole, lambda v, i: list_position(whole, v) = i)) = 0
+                                        THEN 'no_valid_seats' END) AS reason
+              FROM w)
+"""
+
+# Expected result of validate_booking_requests.
+VALIDATE_BOOKING_REQUESTS_SQL = f"""
+WITH {VALIDATED_REQUESTS_CTE}
+SELECT seq, reason IS NULL AS ok, reason, seat_list AS seat_ids FROM validated
+"""
