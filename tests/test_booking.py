@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from seatflow import schemas
 from seatflow.operators import booking, validation

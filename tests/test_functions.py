@@ -42,12 +42,17 @@ def test_trim_and_like(spark):
 
 def test_position_equals_row_number(spark):
     random.seed(7)
-    data = [(i, dt.date(2026, 1, 1 + random.randrange(5)), f"{random.randrange(24):02d}:00", random.choice("ab"))
-            for i in range(1, 400)]
+    # Ids spread over several id blocks, most rows on one date and time.
+    data = [(i * 997, dt.date(2026, 1, 1 + random.randrange(5)) if i % 3 else dt.date(2026, 1, 9),
+             f"{random.randrange(3):02d}:00" if i % 3 else "10:00", random.choice("ab")) for i in range(1, 600)]
     df = spark.createDataFrame(data, "event_id bigint, event_date date, event_time string, grp string")
     got = with_position(df, [("event_date", True), ("event_time", True), ("event_id", True)],
-                        [(F.col("event_date"), True)], ["grp"])
+                        (F.col("event_date"), True), ["grp"])
     w = Window.partitionBy("grp").orderBy("event_date", "event_time", "event_id")
     want = df.withColumn("want", F.row_number().over(w))
     bad = got.join(want, ["event_id", "grp"]).filter(F.col("position") != F.col("want")).count()
-    assert bad == 0
+    assert bad == 0 and got.count() == df.count()
+    desc = with_position(df, [("event_date", False), ("event_id", False)], (F.col("event_date"), False))
+    w2 = Window.orderBy(F.col("event_date").desc(), F.col("event_id").desc())
+    want2 = df.withColumn("want", F.row_number().over(w2))
+    assert desc.join(want2, "event_id").filter(F.col("position") != F.col("want")).count() == 0
