@@ -57,10 +57,12 @@ def test_desk_result_does_not_depend_on_batches(spark, small_dir):
         part = (F.col("seq") > cuts[0]).cast("int") + (F.col("seq") > cuts[1]).cast("int")
         for k in range(3):
             df.filter(part == k).coalesce(1).write.parquet(os.path.join(landing, name, f"part={k}"))
+        # A fourth arrival redelivers some rows of the first one.
+        df.filter(part == 0).limit(20).coalesce(1).write.parquet(os.path.join(landing, name, "part=3"))
     many = scratch_path(spark, "desk-many")
     desk.run_desk(spark, small_dir, many, bookings_path=f"{landing}/booking_requests/part=*/*.parquet",
                   cancels_path=f"{landing}/cancel_requests/part=*/*.parquet", files_per_batch=1)
     a = sorted(map(tuple, desk.desk_outcomes(spark, one).collect()))
     b = sorted(map(tuple, desk.desk_outcomes(spark, many).collect()))
     assert a == b
-    assert len(os.listdir(os.path.join(many, "outcomes"))) >= 3
+    assert len(os.listdir(os.path.join(many, "outcomes"))) >= 4
