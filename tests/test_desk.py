@@ -66,3 +66,23 @@ def test_desk_result_does_not_depend_on_batches(spark, small_dir):
     b = sorted(map(tuple, desk.desk_outcomes(spark, many).collect()))
     assert a == b
     assert len(os.listdir(os.path.join(many, "outcomes"))) >= 4
+
+
+def test_desk_restart_resumes_without_loss_or_doubles(spark, small_dir):
+    one = scratch_path(spark, "desk-one-r")
+    desk.run_desk(spark, small_dir, one)
+    landing = scratch_path(spark, "desk-restart")
+    logs = {n: read_table(spark, small_dir, n) for n in ("booking_requests", "cancel_requests")}
+    cuts = logs["booking_requests"].approxQuantile("seq", [0.5], 0.0)
+    work = scratch_path(spark, "desk-restart-work")
+    globs = {n: f"{landing}/{n}/part=*/*.parquet" for n in logs}
+    for k in range(2):
+        for name, df in logs.items():
+            part = (F.col("seq") > cuts[0]).cast("int")
+            df.filter(part == k).coalesce(1).write.parquet(os.path.join(landing, name, f"part={k}"))
+        # Each run stops when the available files are done; the next resumes.
+        desk.run_desk(spark, small_dir, work, bookings_path=globs["booking_requests"],
+                      cancels_path=globs["cancel_requests"], files_per_batch=1)
+    a = sorted(map(tuple, desk.desk_outcomes(spark, one).collect()))
+    b = sorted(map(tuple, desk.desk_outcomes(spark, work).collect()))
+    assert a == b
