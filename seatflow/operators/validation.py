@@ -116,3 +116,38 @@ VALIDATE_BOOKING_REQUESTS_SQL = f"""
 WITH {VALIDATED_REQUESTS_CTE}
 SELECT seq, reason IS NULL AS ok, reason, seat_list AS seat_ids FROM validated
 """
+
+
+def _parsed_cte() -> str:
+    from seatflow.sources.commands import PARSED_COMMANDS_CTE
+    return PARSED_COMMANDS_CTE
+
+
+# Expected result of validate_event_payloads.
+VALIDATE_EVENT_PAYLOADS_SQL = f"""
+WITH {_parsed_cte()},
+r AS (SELECT seq, CASE WHEN NOT ok THEN 'malformed'
+                       WHEN title IS NULL OR title = '' OR event_date IS NULL OR event_time IS NULL OR event_time = ''
+                       THEN 'missing_fields' END AS reason
+      FROM parsed WHERE kind = 'create')
+SELECT seq, reason IS NULL AS ok, reason FROM r
+"""
+
+_SEAT_EDIT_CHECK_SQL = """
+se AS (SELECT p.*, s.id IS NOT NULL AS found FROM parsed p
+       LEFT JOIN (SELECT DISTINCT id, event_id FROM seats) s ON s.id = p.seat_id AND s.event_id = p.target_id
+       WHERE p.kind = 'seat_edit'),
+sr AS (SELECT se.*, CASE WHEN NOT ok THEN 'malformed' WHEN seat_id IS NULL OR seat_id = 0 THEN 'missing_seat'
+                         WHEN seat_status IS NOT NULL AND seat_status <> ''
+                              AND seat_status NOT IN ('available', 'reserved', 'blocked') THEN 'bad_status'
+                         WHEN seat_type IS NOT NULL AND seat_type <> ''
+                              AND seat_type NOT IN ('standard', 'vip', 'balcony') THEN 'bad_type'
+                         WHEN NOT found THEN 'seat_not_found' END AS why
+       FROM se)
+"""
+
+# Expected result of validate_seat_edits.
+VALIDATE_SEAT_EDITS_SQL = f"""
+WITH {_parsed_cte()}, {_SEAT_EDIT_CHECK_SQL}
+SELECT seq, why IS NULL AS ok, why AS reason FROM sr
+"""
