@@ -32,3 +32,13 @@ def export_documents(t: Tables, path: str) -> DataFrame:
         back = spark.read.schema(df.schema).json(out)
         counts.append(back.agg(F.count(F.lit(1)).alias("documents")).select(F.lit(kind).alias("kind"), "documents"))
     return reduce(DataFrame.unionByName, counts)
+
+
+# Expected result of export_documents: documents per kind.
+EXPORT_DOCUMENTS_SQL = """
+WITH lines AS (SELECT r.id FROM reservation_seats l JOIN reservations r ON r.id = l.reservation_id
+               JOIN show_events e ON e.id = r.event_id JOIN seats s ON s.id = l.seat_id)
+SELECT 'listings' AS kind, count(*) AS documents FROM show_events WHERE status = 'active'
+UNION ALL SELECT 'event_pages', count(DISTINCT id) FROM show_events WHERE status = 'active'
+UNION ALL SELECT 'tickets', count(DISTINCT id) FROM lines
+"""

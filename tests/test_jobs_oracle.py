@@ -5,7 +5,7 @@ import pytest
 
 from seatflow.operators import booking, changes, validation
 from seatflow.plans import jobs
-from seatflow.sources import snapshot
+from seatflow.sources import commands, documents, snapshot
 from tests.conftest import assert_matches_sql
 
 ORACLES = [
@@ -22,6 +22,10 @@ ORACLES = [
     ("validate_seat_edits", jobs.validate_seat_edits, validation.VALIDATE_SEAT_EDITS_SQL),
     ("check_layout_changes", jobs.check_layout_changes, changes.CHECK_LAYOUT_CHANGES_SQL),
     ("edit_seats", jobs.edit_seats, changes.EDIT_SEATS_SQL),
+    ("parse_admin_commands", jobs.parse_admin_commands, commands.PARSE_ADMIN_COMMANDS_SQL),
+    ("create_events", jobs.create_events, changes.CREATE_EVENTS_SQL),
+    ("export_documents", jobs.export_documents, documents.EXPORT_DOCUMENTS_SQL),
+    ("write_snapshot", jobs.write_snapshot, snapshot.WRITE_SNAPSHOT_SQL),
 ]
 
 
