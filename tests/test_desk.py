@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatflow.session import scratch_path
-from seatflow.sources.tables import read_table
+from seatflow.sources.tables import load_tables, read_table
 from seatflow.streaming import desk
 from tests import replay
 
@@ -86,3 +86,28 @@ def test_desk_restart_resumes_without_loss_or_doubles(spark, small_dir):
     a = sorted(map(tuple, desk.desk_outcomes(spark, one).collect()))
     b = sorted(map(tuple, desk.desk_outcomes(spark, work).collect()))
     assert a == b
+
+
+def test_desk_with_compacted_state(spark, small_dir, monkeypatch):
+    from seatflow.streaming import state as st
+    monkeypatch.setattr(st, "COMPACT_EVERY", 2)
+    one = scratch_path(spark, "desk-one-c")
+    desk.run_desk(spark, small_dir, one)
+    landing = scratch_path(spark, "desk-compact")
+    logs = {n: read_table(spark, small_dir, n) for n in ("booking_requests", "cancel_requests")}
+    cuts = logs["booking_requests"].approxQuantile("seq", [0.25, 0.5, 0.75], 0.0)
+    for name, df in logs.items():
+        part = sum(((F.col("seq") > c).cast("int") for c in cuts), F.lit(0))
+        for k in range(4):
+            df.filter(part == k).coalesce(1).write.parquet(os.path.join(landing, name, f"part={k}"))
+    work = scratch_path(spark, "desk-compact-work")
+    desk.run_desk(spark, small_dir, work, bookings_path=f"{landing}/booking_requests/part=*/*.parquet",
+                  cancels_path=f"{landing}/cancel_requests/part=*/*.parquet", files_per_batch=1)
+    assert os.path.exists(os.path.join(work, "base", "v=1", "_COMPLETE"))
+    a = sorted(map(tuple, desk.desk_outcomes(spark, one).collect()))
+    b = sorted(map(tuple, desk.desk_outcomes(spark, work).collect()))
+    assert a == b
+    base = load_tables(spark, small_dir)
+    free_one = sorted(map(tuple, desk.desk_availability(spark, base, one).collect()))
+    free_many = sorted(map(tuple, desk.desk_availability(spark, base, work).collect()))
+    assert free_one == free_many
