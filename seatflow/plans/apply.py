@@ -82,3 +82,17 @@ def audit_constraints(spark: SparkSession, path: str, out: str) -> DataFrame:
     breaches = integrity.check_constraints(load_tables(spark, path))
     breaches.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def apply_repricing(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Write a seats version priced from each event's current base price."""
+    t = load_tables(spark, path)
+    repriced = changes.repriced_tables(t)
+    return table_counts(write_snapshot(repriced, f"{out.rstrip('/')}/snapshot"))
+
+
+def apply_rebuilds(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Rebuild every eligible draft event's layout and write the next version;
+    purged reservations and links are gone from it, other seats carried over."""
+    c = changes.rebuild_seats(load_tables(spark, path))
+    return table_counts(write_snapshot(c.tables, f"{out.rstrip('/')}/snapshot"))

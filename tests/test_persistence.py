@@ -42,3 +42,21 @@ def test_apply_writes_versions_and_rejections(spark, small_dir):
     assert counts["reservations"] == before.reservations.count()
     rejected = spark.read.parquet(f"{out}/rejected")
     assert rejected.filter("ok").count() == 0 and rejected.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_rebuild_and_reprice_versions(spark, small_dir):
+    before = load_tables(spark, small_dir)
+    out = scratch_path(spark, "rebuild-test")
+    counts = {r.table_name: r.rows for r in apply.apply_rebuilds(spark, small_dir, out).collect()}
+    after = load_tables(spark, f"{out}/snapshot")
+    targets = changes.rebuild_targets(before).select(F.col("id").alias("event_id"))
+    kept_before = before.seats.join(targets, "event_id", "left_anti")
+    kept_after = after.seats.join(targets, "event_id", "left_anti")
+    assert kept_before.exceptAll(kept_after).count() == 0 and kept_after.exceptAll(kept_before).count() == 0
+    assert counts["seats"] == after.seats.count()
+    old_ids = before.seats.select("id")
+    new_rows = after.seats.join(targets, "event_id", "left_semi")
+    assert new_rows.join(old_ids, "id", "left_semi").count() == 0
+    out2 = scratch_path(spark, "reprice-test")
+    apply.apply_repricing(spark, small_dir, out2)
+    assert load_tables(spark, f"{out2}/snapshot").seats.count() == before.seats.count()
