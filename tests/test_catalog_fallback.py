@@ -1,0 +1,18 @@
+"""The catalogue search gives the same result when the search list is too
+large to broadcast and the join is shuffled instead."""
+
+from seatflow.operators import catalog
+from seatflow.plans import jobs
+from tests.conftest import assert_matches_sql
+
+
+def test_search_without_broadcast(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(catalog, "SEARCH_BROADCAST_LIMIT", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.catalog_search(spark, small_dir)
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        assert_matches_sql(df, catalog.CATALOG_SEARCH_SQL, small_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
