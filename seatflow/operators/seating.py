@@ -357,3 +357,15 @@ SELECT ids.event_id, pub.id IS NOT NULL AS found,
        CASE WHEN pub.id IS NOT NULL THEN COALESCE(sl.seats, []) END AS seats
 FROM ids LEFT JOIN pub ON pub.id = ids.event_id LEFT JOIN sl ON sl.event_id = ids.event_id
 """
+
+# Expected result of event_pages: the public page of every stored event id.
+EVENT_PAGES_SQL = f"""
+WITH {_SEAT_LIST_SQL},
+ids AS (SELECT DISTINCT id AS event_id FROM show_events),
+pub AS (SELECT DISTINCT id FROM show_events WHERE status = 'active')
+SELECT ids.event_id, pub.id IS NOT NULL AS found,
+       CASE WHEN pub.id IS NOT NULL THEN COALESCE(sl.n, 0) END AS seats_total,
+       CASE WHEN pub.id IS NOT NULL THEN COALESCE(sl.a, 0) END AS seats_available,
+       CASE WHEN pub.id IS NOT NULL THEN COALESCE(sl.seats, []) END AS seats
+FROM ids LEFT JOIN pub ON pub.id = ids.event_id LEFT JOIN sl ON sl.event_id = ids.event_id
+"""

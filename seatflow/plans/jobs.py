@@ -113,6 +113,13 @@ def event_seat_maps(spark: SparkSession, path: str) -> DataFrame:
     return seating.event_seat_maps(load_tables(spark, path), read_table(spark, path, "baskets"))
 
 
+def event_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Public detail page of every stored event: counts and ordered seat map
+    for active events, not found for hidden ones."""
+    t = load_tables(spark, path)
+    return seating.event_seat_maps(t, t.events.select(F.col("id").alias("event_id")))
+
+
 # --- reservation reports ------------------------------------------------------
 
 def reservation_lines(spark: SparkSession, path: str) -> DataFrame:

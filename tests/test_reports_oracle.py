@@ -27,6 +27,7 @@ ORACLES = [
     ("duplicate_seat_positions", jobs.duplicate_seat_positions, seating.DUPLICATE_SEAT_POSITIONS_SQL),
     ("admin_seat_maps", jobs.admin_seat_maps, seating.ADMIN_SEAT_MAPS_SQL),
     ("event_seat_maps", jobs.event_seat_maps, seating.EVENT_SEAT_MAPS_SQL),
+    ("event_pages", jobs.event_pages, seating.EVENT_PAGES_SQL),
     ("reservation_lines", jobs.reservation_lines, reports.RESERVATION_LINES_SQL),
     ("reservation_ledger", jobs.reservation_ledger, reports.RESERVATION_LEDGER_SQL),
     ("reservation_tickets", jobs.reservation_tickets, reports.RESERVATION_TICKETS_SQL),
