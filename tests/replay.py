@@ -1,5 +1,5 @@
 """Plain-Python, one-command-at-a-time replays of booking and cancellation
-logs, used as brute-force references for the distributed jobs."""
+logs, used as brute-force expectations for the distributed jobs."""
 
 from __future__ import annotations
 

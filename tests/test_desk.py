@@ -13,7 +13,7 @@ from seatflow.streaming import desk
 from tests import replay
 
 
-def _reference(folder):
+def _expected(folder):
     con = duckdb.connect()
     cols = ["seq", "event_id", "seat_ids", "seat_id", "first_name", "last_name", "email", "phone"]
     reqs = [dict(zip(cols, r)) for r in con.execute(
@@ -43,7 +43,7 @@ def test_desk_equals_one_by_one_replay(spark, request, folder):
     work = scratch_path(spark, "desk-test")
     desk.run_desk(spark, path, work)
     got = {r.seq: (r.ok, r.reason) for r in desk.desk_outcomes(spark, work).collect()}
-    expected = {k: (v[0], v[1]) for k, v in _reference(path).items()}
+    expected = {k: (v[0], v[1]) for k, v in _expected(path).items()}
     assert got == expected
 
 
