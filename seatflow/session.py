@@ -41,6 +41,14 @@ def build_session(master: str = "local[8]", app: str = "seatflow",
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that have none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -48,9 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     below it, so executors lost mid-job recompute from durable files rather
     than from a long lineage.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or (sc.getCheckpointDir() if sc is not None else None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for "
                 "intermediate tables in the session configuration")
@@ -58,8 +68,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # runs on this machine, so a fresh folder of its own is shared enough.
         root = tempfile.mkdtemp(prefix="seatflow-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
