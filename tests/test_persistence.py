@@ -60,3 +60,25 @@ def test_rebuild_and_reprice_versions(spark, small_dir):
     out2 = scratch_path(spark, "reprice-test")
     apply.apply_repricing(spark, small_dir, out2)
     assert load_tables(spark, f"{out2}/snapshot").seats.count() == before.seats.count()
+
+
+def test_apply_bookings_and_patches_persist_everything(spark, small_dir):
+    before = load_tables(spark, small_dir)
+    out = scratch_path(spark, "apply-bookings")
+    apply.apply_bookings(spark, small_dir, out)
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    won = outcomes.filter("ok").count()
+    after = load_tables(spark, f"{out}/snapshot")
+    assert after.reservations.count() == before.reservations.count() + won
+    new_links = after.links.join(before.links.select("id"), "id", "left_anti")
+    assert new_links.select("seat_id").distinct().count() == new_links.count()
+    booked = after.seats.join(new_links.select(F.col("seat_id").alias("id")), "id", "left_semi")
+    assert booked.filter(F.col("status") != "reserved").count() == 0
+    assert spark.read.parquet(f"{out}/rejected").count() == outcomes.count() - won
+    assert after.reservations.agg(F.min("id")).first()[0] == before.reservations.agg(F.min("id")).first()[0]
+
+    out2 = scratch_path(spark, "apply-patches")
+    apply.apply_event_patches(spark, small_dir, out2)
+    quarantined = spark.read.parquet(f"{out2}/quarantine")
+    assert quarantined.filter(F.col("payload").isNull()).count() == 0
+    assert quarantined.filter(F.col("reason") != "malformed").count() == 0
