@@ -114,11 +114,13 @@ def load_tables(spark: SparkSession, path: str) -> Tables:
 def distinct_commands(log: DataFrame) -> DataFrame:
     """Collapse redelivered copies: rows equal in ``seq`` are one command.
 
-    Copies are identical, so any one may stand for the command. Spark plans
-    this as a hash aggregate with a map-side partial step, spreading ``seq``
-    evenly over the shuffle.
+    A redelivered row is an identical copy of the original, so dropping
+    whole-row duplicates keeps exactly one row per ``seq``. Spark plans this
+    as a hash aggregate over the row with a map-side partial step; keeping
+    "any row per seq" instead would need a sort-based aggregate, since the
+    rows carry strings and arrays.
     """
-    return log.dropDuplicates(["seq"])
+    return log.distinct()
 
 
 def read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
