@@ -133,7 +133,7 @@ r AS (SELECT seq, CASE WHEN NOT ok THEN 'malformed'
 SELECT seq, reason IS NULL AS ok, reason FROM r
 """
 
-_SEAT_EDIT_CHECK_SQL = """
+SEAT_EDIT_CHECK_SQL = """
 se AS (SELECT p.*, s.id IS NOT NULL AS found FROM parsed p
        LEFT JOIN (SELECT DISTINCT id, event_id FROM seats) s ON s.id = p.seat_id AND s.event_id = p.target_id
        WHERE p.kind = 'seat_edit'),
@@ -148,6 +148,6 @@ sr AS (SELECT se.*, CASE WHEN NOT ok THEN 'malformed' WHEN seat_id IS NULL OR se
 
 # Expected result of validate_seat_edits.
 VALIDATE_SEAT_EDITS_SQL = f"""
-WITH {_parsed_cte()}, {_SEAT_EDIT_CHECK_SQL}
+WITH {_parsed_cte()}, {SEAT_EDIT_CHECK_SQL}
 SELECT seq, why IS NULL AS ok, why AS reason FROM sr
 """
