@@ -62,11 +62,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-    """64-bit hashes of the byte strings data[start:end], from one running sum."""
+def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and factors such that ``mix((sums[end] - sums[start]) *
+    factors[start])`` is the 64-bit hash of the byte string data[start:end]."""
     up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
+    return sums, down
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte strings data[start:end]."""
+    sums, down = prefix_hashes(data)
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
