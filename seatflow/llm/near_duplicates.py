@@ -128,9 +128,10 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     classes = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy("shingle_set").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "classes")
     pairs = materialize(_candidates(classes, percent), "pairs")
+    # the wanted ids grow with the corpus, so they are never broadcast
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                        .join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                        .join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                         .withColumnRenamed("doc_id", "id"), "texts")
 
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
