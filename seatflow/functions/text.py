@@ -39,7 +39,9 @@ def like_contains(text: Column, term: Column) -> Column:
     """``text LIKE '%' || term || '%'`` where ``%`` and ``_`` in the term stay
     wildcards and a backslash is an ordinary character."""
     escaped = F.replace(term, F.lit("\\"), F.lit("\\\\"))
-    return F.like(text, F.concat(F.lit("%"), escaped, F.lit("%")))
+    # a plain term needs no pattern, which would be compiled for every pair
+    plain = ~term.contains("%") & ~term.contains("_")
+    return F.when(plain, text.contains(term)).otherwise(F.like(text, F.concat(F.lit("%"), escaped, F.lit("%"))))
 
 
 def _label_thresholds(max_letters: int = 7) -> list[int]:

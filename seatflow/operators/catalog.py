@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seatflow.functions.ranking import event_listing_position
 from seatflow.functions.text import badge, date_pl, like_contains, money_label
+from seatflow.session import materialize
 from seatflow.sources.tables import Tables
 
 # Searches are a short, fixed list; a list up to this size is broadcast to
@@ -86,7 +87,9 @@ def catalog_search(t: Tables, searches: DataFrame) -> DataFrame:
     term = F.col("term")
     hit = ((term == "") | like_contains(F.col("l_title"), term)
            | like_contains(F.col("l_location"), term) | like_contains(F.col("l_category"), term))
-    matched = ev.join(s, "cat_key", "inner").filter(hit)
+    # ranking reads its input several times; the text match runs once
+    matched = materialize(ev.join(s, "cat_key", "inner").filter(hit).select(
+        "search_id", "event_id", "event_date", "event_time", "seats_total", "seats_available"), "matches")
     matched = event_listing_position(matched, partition=["search_id"])
     return matched.select("search_id", "event_id", "seats_total", "seats_available",
                           badge("seats_available").alias("badge"),

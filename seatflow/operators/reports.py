@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seatflow.functions.ranking import newest_first_position
+from seatflow.functions.ranking import newest_first_position, with_position
 from seatflow.functions.seatmap import ticket_key
 from seatflow.functions.text import money_label, seat_code, seat_line, utrim
 from seatflow.operators.catalog import seat_counts
 from seatflow.schemas import MONEY, MONEY_SUM
+from seatflow.session import materialize
 from seatflow.sources.tables import Tables
 
 CONTACT = ["reservation_code", "first_name", "last_name", "email", "phone", "status", "created_at"]
@@ -118,6 +119,45 @@ def search_reservations(t: Tables, q: str) -> DataFrame:
     return led.filter(text.contains(F.lower(F.lit(q)))).select("reservation_id")
 
 
+# A stored list of searches up to this size is sent to every task.
+MOST_SEARCHES = 10_000
+
+
+def ledger_search_terms(t: Tables, searches: DataFrame) -> DataFrame:
+    """``search_reservations`` for a short stored list of texts (search_id, q):
+    every match with its position in the search, newest first. A null text
+    counts as empty and matches everything. Lists of more than ``MOST_SEARCHES``
+    rows raise an error; run them in parts."""
+    terms = searches.select("search_id", F.lower(F.coalesce("q", F.lit(""))).alias("term"))
+    if terms.limit(MOST_SEARCHES + 1).count() > MOST_SEARCHES:
+        raise ValueError(f"more than {MOST_SEARCHES} searches at once")
+    text = F.lower(F.concat_ws(" ", "first_name", "last_name", "email", "event_title"))
+    led = ledger_rows(t).select("reservation_id", "created_at", text.alias("_text"))
+    found = materialize(led.join(F.broadcast(terms), F.col("_text").contains(F.col("term")))
+                        .select("search_id", "reservation_id", "created_at"), "matches")
+    return with_position(found, [("created_at", False), ("reservation_id", False)],
+                         (F.date_trunc("day", F.col("created_at")), False), ["search_id"]) \
+        .select("search_id", "reservation_id", F.col("position").cast("bigint"))
+
+
+def cancelled_event_refunds(t: Tables) -> DataFrame:
+    """Per cancelled event and customer (trimmed, lower-cased email) with active
+    reservations: their codes, seats and the seats' current prices to repay;
+    name and phone come from the newest of these reservations."""
+    events = t.events.filter(F.col("status") == "cancelled").select(F.col("id").alias("event_id")).distinct()
+    held = t.reservations.filter(F.col("status") == "active").join(events, "event_id", "left_semi") \
+        .withColumnRenamed("id", "reservation_id").withColumn("email_key", F.lower(utrim("email")))
+    prices = t.seats.select(F.col("id").alias("seat_id"), "price")
+    paid = t.links.select("reservation_id", "seat_id").join(held.select("reservation_id"), "reservation_id", "left_semi") \
+        .join(prices, "seat_id").groupBy("reservation_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price"))
+    newest = F.max_by(F.struct("first_name", "last_name", "phone"), "reservation_id")
+    return held.join(paid, "reservation_id", "left").groupBy("event_id", "email_key").agg(
+        newest.alias("who"), F.array_sort(F.collect_list("reservation_code")).alias("reservation_codes"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("seats"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast(MONEY_SUM).alias("refund")) \
+        .select("event_id", "email_key", "who.*", "reservation_codes", "seats", "refund")
+
+
 def recent_reservations(t: Tables, k: int = 5) -> DataFrame:
     """The ``k`` newest ledger rows (ties in the same second: higher id first).
     Planned as a top-k that keeps only ``k`` rows per task."""
@@ -481,3 +521,24 @@ SELECT event_id, day, reservations, seats, still_active,
        sum(seats) OVER (PARTITION BY event_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seats_to_date
 FROM d
 """
+
+# Expected result of ledger_search_terms.
+LEDGER_SEARCH_TERMS_SQL = """
+WITH led AS (SELECT r.id, r.created_at, lower(concat_ws(' ', r.first_name, r.last_name, r.email, e.title)) AS txt
+             FROM reservations r JOIN show_events e ON e.id = r.event_id
+             WHERE r.id IN (SELECT reservation_id FROM reservation_seats WHERE seat_id IN (SELECT id FROM seats)))
+SELECT search_id, led.id AS reservation_id,
+       row_number() OVER (PARTITION BY search_id ORDER BY led.created_at DESC, led.id DESC) AS position
+FROM ledger_searches s JOIN led ON contains(led.txt, lower(COALESCE(s.q, '')))
+"""
+
+# Expected result of cancelled_event_refunds.
+CANCELLED_EVENT_REFUNDS_SQL = r"""
+WITH h AS (SELECT *, lower(regexp_replace(email, '^[\s\x{0B}\x{85}\p{Z}\x{FEFF}]+|[\s\x{0B}\x{85}\p{Z}\x{FEFF}]+$', '', 'g')) AS k
+           FROM reservations WHERE status = 'active' AND event_id IN (SELECT id FROM show_events WHERE status = 'cancelled')),
+p AS (SELECT l.reservation_id, count(*) AS n, sum(s.price) AS price FROM reservation_seats l JOIN seats s ON s.id = l.seat_id GROUP BY 1)
+SELECT event_id, k AS email_key, arg_max(first_name, h.id) AS first_name, arg_max(last_name, h.id) AS last_name,
+       arg_max(phone, h.id) AS phone, list_sort(list(reservation_code)) AS reservation_codes,
+       CAST(COALESCE(sum(n), 0) AS BIGINT) AS seats, COALESCE(sum(p.price), 0) AS refund
+FROM h LEFT JOIN p ON p.reservation_id = h.id GROUP BY event_id, k
+"""

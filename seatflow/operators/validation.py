@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatflow.functions.text import is_blank, utrim
-from seatflow.schemas import SEAT_STATUSES, SEAT_TYPES
+from seatflow.schemas import MAX_ROWS, MAX_SEATS_PER_ROW, SEAT_STATUSES, SEAT_TYPES
 
 
 def first_reason(*rules: tuple[Column, str]) -> Column:
@@ -23,8 +23,9 @@ def seat_number_list(raw: Column) -> Column:
     decimal, signed or exponent-notation number, keep whole non-zero values
     as bigint, drop anything else, and keep the first of repeated ids."""
     def parse(e: Column) -> Column:
-        d = utrim(e).try_cast("decimal(38,10)")
-        return F.when((d != 0) & (d == F.floor(d)), d.try_cast("bigint"))
+        d, n = utrim(e).try_cast("decimal(38,10)"), utrim(e).try_cast("double")
+        # the decimal is exact for large ids, but rounds small fractions away
+        return F.when((d != 0) & (n == F.rint(n)), d.try_cast("bigint"))
     return F.array_distinct(F.filter(F.transform(raw, parse), lambda x: x.isNotNull()))
 
 
@@ -66,6 +67,26 @@ def validate_event_payloads(parsed: DataFrame) -> DataFrame:
     return c.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
 
 
+def validate_event_forms(forms: DataFrame) -> DataFrame:
+    """Event forms before they are sent: texts have a least length once trimmed,
+    date and time are set, price and sizes are in bounds (null or 0 passes), and
+    a picture is a web address."""
+    def text(c: str) -> Column:
+        return F.coalesce(utrim(c), F.lit(""))
+    reason = first_reason(
+        (F.length(text("title")) < 3, "bad_title"),
+        (F.col("event_date").isNull(), "missing_date"),
+        (is_blank("event_time"), "missing_time"),
+        (F.length(text("location")) < 2, "bad_location"),
+        (F.length(text("address")) < 2, "bad_address"),
+        (F.col("price") < 0, "negative_price"),
+        (~F.col("rows_count").between(0, MAX_ROWS), "bad_rows"),
+        (~F.col("seats_per_row").between(0, MAX_SEATS_PER_ROW), "bad_seats_per_row"),
+        ((text("image_url") != "") & ~text("image_url").startswith("http"), "bad_image_url"),
+    )
+    return forms.select("form_id", reason.isNull().alias("ok"), reason.alias("reason"))
+
+
 def validate_seat_edits(parsed: DataFrame, seats: DataFrame) -> DataFrame:
     """Seat edits: seat given, status and type in their domains, and the seat
     belongs to the event the command names."""
@@ -118,6 +139,20 @@ SELECT seq, reason IS NULL AS ok, reason, seat_list AS seat_ids FROM validated
 """
 
 
+# Expected result of validate_event_forms.
+VALIDATE_EVENT_FORMS_SQL = f"""
+WITH f AS (SELECT *, {", ".join(f"COALESCE(regexp_replace({c}, {_EDGE_SPACE_SQL}, '', 'g'), '') AS t_{c}"
+                               for c in ("title", "location", "address", "image_url"))} FROM event_forms),
+r AS (SELECT form_id, CASE WHEN length(t_title) < 3 THEN 'bad_title' WHEN event_date IS NULL THEN 'missing_date'
+        WHEN event_time IS NULL OR event_time = '' THEN 'missing_time' WHEN length(t_location) < 2 THEN 'bad_location'
+        WHEN length(t_address) < 2 THEN 'bad_address' WHEN price < 0 THEN 'negative_price'
+        WHEN rows_count <> 0 AND rows_count NOT BETWEEN 1 AND 30 THEN 'bad_rows'
+        WHEN seats_per_row <> 0 AND seats_per_row NOT BETWEEN 1 AND 40 THEN 'bad_seats_per_row'
+        WHEN t_image_url <> '' AND NOT starts_with(t_image_url, 'http') THEN 'bad_image_url' END AS reason FROM f)
+SELECT form_id, reason IS NULL AS ok, reason FROM r
+"""
+
+
 def _parsed_cte() -> str:
     from seatflow.sources.commands import PARSED_COMMANDS_CTE
     return PARSED_COMMANDS_CTE

@@ -151,6 +151,16 @@ def search_reservations(spark: SparkSession, path: str, q: str = SEARCH_TEXT) ->
     return reports.search_reservations(load_tables(spark, path), q)
 
 
+def ledger_search_terms(spark: SparkSession, path: str) -> DataFrame:
+    """Matches of every stored ledger search, newest first."""
+    return reports.ledger_search_terms(load_tables(spark, path), read_table(spark, path, "ledger_searches"))
+
+
+def cancelled_event_refunds(spark: SparkSession, path: str) -> DataFrame:
+    """Customers to tell and repay because their event was cancelled."""
+    return reports.cancelled_event_refunds(load_tables(spark, path))
+
+
 def recent_reservations(spark: SparkSession, path: str) -> DataFrame:
     """The five newest reservations."""
     return reports.recent_reservations(load_tables(spark, path), 5)
@@ -264,6 +274,21 @@ def book_seats(spark: SparkSession, path: str) -> DataFrame:
     return apply_bookings(spark, path).outcomes
 
 
+def booking_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Reservation id and code of every winning booking request."""
+    return apply_bookings(spark, path).winners.select("seq", "event_id", "reservation_id", "reservation_code")
+
+
+def booker_success(spark: SparkSession, path: str) -> DataFrame:
+    """Per event, people served at once, later, or never."""
+    return booking.booker_success(booking_log(spark, path), apply_bookings(spark, path))
+
+
+def validate_event_forms(spark: SparkSession, path: str) -> DataFrame:
+    """Verdict on every event form filled in by organisers."""
+    return validation.validate_event_forms(read_table(spark, path, "event_forms"))
+
+
 def booking_tickets(spark: SparkSession, path: str) -> DataFrame:
     """The ticket of every winning booking request."""
     t = load_tables(spark, path)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seatflow import schemas
 
@@ -61,21 +62,19 @@ def table_path(path: str, name: str) -> str:
 def read_typed(spark: SparkSession, location: str, schema, defaults=None) -> DataFrame:
     """Read Parquet at ``location`` into exactly the declared ``schema``.
 
-    Present columns are cast to their declared type; columns absent from the
-    files take their declared default (or null). Only the file footers are
-    consulted to learn which columns exist, so the scan keeps column pruning
-    and filter pushdown.
+    Nothing is inferred from the files. Where a part file lacks a column, its
+    rows take the declared default (or null); nulls that a file stores stay.
     """
     defaults = defaults or {}
-    raw = spark.read.parquet(location)
-    present = {c.lower(): c for c in raw.columns}
-    cols = []
-    for field in schema.fields:
-        if field.name.lower() in present:
-            cols.append(F.col(present[field.name.lower()]).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    fields = []
+    for f in schema.fields:
+        if f.name in defaults:
+            # how Spark itself records the value of rows written before a column existed
+            value = f"CAST('{defaults[f.name]}' AS {f.dataType.simpleString()})"
+            f = T.StructField(f.name, f.dataType, f.nullable, {"CURRENT_DEFAULT": value, "EXISTS_DEFAULT": value})
+        fields.append(f)
+    return spark.read.schema(T.StructType(fields)).parquet(location).select(
+        *[F.col(f.name).alias(f.name, metadata={}) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -90,11 +89,11 @@ MARKS_FILE = "_high_water.json"
 def read_marks(spark: SparkSession, path: str) -> dict:
     """High-water marks recorded with a snapshot written by this library."""
     location = f"{path.rstrip('/')}/{MARKS_FILE}"
-    if location.startswith("/") and not os.path.exists(location):
-        return {}
     try:
         rows = spark.read.schema("table_name string, high_water bigint").json(location).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     return {r["table_name"]: int(r["high_water"]) for r in rows if r["high_water"] is not None}
 

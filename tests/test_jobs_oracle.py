@@ -18,6 +18,7 @@ ORACLES = [
     ("rebuild_seats", jobs.rebuild_seats, changes.REBUILD_SEATS_SQL),
     ("remove_events", jobs.remove_events, changes.REMOVE_EVENTS_SQL),
     ("load_ticketing_tables", jobs.load_ticketing_tables, snapshot.LOAD_TICKETING_TABLES_SQL),
+    ("validate_event_forms", jobs.validate_event_forms, validation.VALIDATE_EVENT_FORMS_SQL),
     ("validate_event_payloads", jobs.validate_event_payloads, validation.VALIDATE_EVENT_PAYLOADS_SQL),
     ("validate_seat_edits", jobs.validate_seat_edits, validation.VALIDATE_SEAT_EDITS_SQL),
     ("check_layout_changes", jobs.check_layout_changes, changes.CHECK_LAYOUT_CHANGES_SQL),

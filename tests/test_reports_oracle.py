@@ -33,6 +33,8 @@ ORACLES = [
     ("reservation_tickets", jobs.reservation_tickets, reports.RESERVATION_TICKETS_SQL),
     ("ticket_lookup", jobs.ticket_lookup, reports.TICKET_LOOKUP_SQL),
     ("search_reservations", jobs.search_reservations, reports.SEARCH_RESERVATIONS_SQL),
+    ("ledger_search_terms", jobs.ledger_search_terms, reports.LEDGER_SEARCH_TERMS_SQL),
+    ("cancelled_event_refunds", jobs.cancelled_event_refunds, reports.CANCELLED_EVENT_REFUNDS_SQL),
     ("recent_reservations", jobs.recent_reservations, reports.RECENT_RESERVATIONS_SQL),
     ("dashboard_figures", jobs.dashboard_figures, reports.DASHBOARD_FIGURES_SQL),
     ("basket_quotes", jobs.basket_quotes, reports.BASKET_QUOTES_SQL),
