@@ -64,6 +64,10 @@ class ItemIndex:
             own = used[length[used] == n]
             tables = [(order := np.argsort(b, kind="stable"), b[order]) for b in _blocks(prints[own])]
             self.by_length[int(n)] = own, prints[own], tables
+        #: for each known shingle, which of the lengths have an item with it
+        self.in_length = np.zeros((len(self.known), len(self.by_length)), bool)
+        for k, (own, _, _) in enumerate(self.by_length.values()):
+            self.in_length[np.searchsorted(self.known, np.concatenate([self.shingles[i] for i in own])), k] = True
 
     def known_places(self, hashes: np.ndarray) -> np.ndarray:
         """Places of the shingles that some item has."""
@@ -108,7 +112,8 @@ class ItemIndex:
         text, given its word hashes and shingle hashes; an item is reported once,
         at its nearest place."""
         known, n = self.known_places(hashes), len(words)
-        for length in self.by_length:
+        shared = self.in_length[np.searchsorted(self.known, hashes[known])].any(axis=0)
+        for length in np.array(list(self.by_length))[shared].tolist():
             # windows that hold a known shingle; a shorter text is one window
             reach = np.arange(-max(length - SHINGLE_WORDS, 0), 1)
             last = max(n - length, 0)

@@ -27,7 +27,7 @@ BUCKETS = 1 << 14
 #: Rows of each label from which the trusted part is chosen.
 TRUSTED_ROWS = 20_000
 #: Mean log-likelihood ratio (nats per n-gram) below which a text is rejected.
-MIN_RATIO = -0.05
+MIN_RATIO = -0.07
 
 
 @dataclass(frozen=True)
@@ -91,13 +91,12 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> R
     grams = marked.select("_trusted", F.explode(_let(words_of(F.col("text")), lambda w: _buckets(w, buckets))).alias("b"))
     counts = {r.b: (r.n, r.t) for r in grams.groupBy("b").agg(
         F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t")).collect()}
-    raw = sum(n for n, _ in counts.values()) + buckets
-    good = sum(t for _, t in counts.values()) + buckets
-    if good == buckets:  # nothing is trusted: every ratio is neutral
-        return RatioModel((0.0,) * buckets)
+    raw, good = (sum(c[k] for c in counts.values()) for k in (0, 1))
+    # a bucket's count in the trusted part against the count expected from the
+    # whole corpus; one more on both sides leaves rare n-grams neutral
     return RatioModel(tuple(
-        math.log((counts.get(b, (0, 0))[1] + 1) / good) - math.log((counts.get(b, (0, 0))[0] + 1) / raw)
-        for b in range(buckets)))
+        math.log((t + 1) / (n * good / raw + 1)) if good else 0.0
+        for n, t in (counts.get(b, (0, 0)) for b in range(buckets))))
 
 
 def quality(text: Column, model: RatioModel, min_ratio: float = MIN_RATIO) -> Column:
