@@ -3,6 +3,7 @@ shared folder where jobs cut lineage by writing intermediate tables."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -73,6 +74,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def local_path(path: str) -> str | None:
+    """The local file-system path, for sessions without a JVM gateway."""
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path if path.startswith("/") else None
+
+
+def jvm_fs(spark: SparkSession, path: str):
+    """Hadoop path and file system of ``path``; (None, None) without a JVM gateway."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    except Exception:
+        if local_path(path) is None:
+            raise
+        return None, None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the file system that Spark uses for it."""
+    p, fs = jvm_fs(spark, path)
+    if fs is None:
+        return os.path.exists(local_path(path))
+    return bool(fs.exists(p))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one write."""
     return f"{checkpoint_root(spark)}/seatflow-{name}-{uuid.uuid4().hex[:12]}"

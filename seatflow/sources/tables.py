@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatflow import schemas
+from seatflow.session import exists
 
 
 @dataclass(frozen=True)
@@ -89,12 +89,9 @@ MARKS_FILE = "_high_water.json"
 def read_marks(spark: SparkSession, path: str) -> dict:
     """High-water marks recorded with a snapshot written by this library."""
     location = f"{path.rstrip('/')}/{MARKS_FILE}"
-    try:
-        rows = spark.read.schema("table_name string, high_water bigint").json(location).collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not exists(spark, location):
         return {}
+    rows = spark.read.schema("table_name string, high_water bigint").json(location).collect()
     return {r["table_name"]: int(r["high_water"]) for r in rows if r["high_water"] is not None}
 
 
