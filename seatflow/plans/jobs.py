@@ -12,7 +12,7 @@ from seatflow.session import scratch_path
 from seatflow.sources import commands, documents, snapshot
 from seatflow.sources.tables import load_tables, read_log, read_table
 from seatflow.plans import replay
-from seatflow.streaming import admin_stream, desk
+from seatflow.streaming import admin_stream, demand, desk
 
 
 def event_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -423,6 +423,22 @@ def stream_availability(spark: SparkSession, path: str, work: str | None = None)
     return desk.desk_availability(spark, load_tables(spark, path), work)
 
 
+def stream_reservations(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Run the streaming desk with customers' cancellations of new bookings and
+    return the reservation book it leaves."""
+    work = work or scratch_path(spark, "desk")
+    desk.run_desk(spark, path, work, code_salt(spark), own_cancels_path=desk.log_glob(path, "new_booking_cancels"))
+    return desk.desk_reservations(spark, load_tables(spark, path), work)
+
+
+def stream_hourly_demand(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Count booking requests and seats asked for per event and hour as the log
+    streams in."""
+    work = work or scratch_path(spark, "demand")
+    demand.run_demand_monitor(spark, desk.log_glob(path, "booking_requests"), work)
+    return demand.hourly_demand(spark, work)
+
+
 # --- administrator stream and full replay --------------------------------------
 
 def stream_admin_commands(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:

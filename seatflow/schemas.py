@@ -53,6 +53,11 @@ CANCEL_REQUESTS = _schema(
     ("reservation_code", T.StringType()),
 )
 
+NEW_BOOKING_CANCELS = _schema(
+    ("seq", T.LongType()), ("ts", T.TimestampNTZType()), ("booking_seq", T.LongType()),
+    ("action", T.StringType()),
+)
+
 ADMIN_COMMANDS = _schema(
     ("seq", T.LongType()), ("ts", T.TimestampNTZType()), ("kind", T.StringType()),
     ("target_id", T.LongType()), ("payload", T.StringType()),
@@ -97,6 +102,7 @@ SNAPSHOT = {
 INPUTS = {
     "booking_requests": BOOKING_REQUESTS,
     "cancel_requests": CANCEL_REQUESTS,
+    "new_booking_cancels": NEW_BOOKING_CANCELS,
     "admin_commands": ADMIN_COMMANDS,
     "baskets": BASKETS,
     "seat_rules": SEAT_RULES,

@@ -49,16 +49,17 @@ def replay(requests, cancels, seats, events, reservations, links):
     """Apply bookings and cancellations in seq order. ``seats`` maps
     (seat_id, event_id) -> available?; ``events`` id -> status;
     ``reservations`` code -> (id, status); ``links`` reservation id -> seat ids.
-    Returns {seq: (ok, reason, failed_seat_id)}."""
+    A cancellation may name the ``booking_seq`` that made a reservation instead
+    of a code. Returns {seq: (ok, reason, failed_seat_id)}."""
     free = dict(seats)
     taken = set()
     status = {code: st for code, (_, st) in reservations.items()}
     ids = {code: i for code, (i, _) in reservations.items()}
     commands = [(r["seq"], "b", r) for r in requests] + [(c["seq"], "c", c) for c in cancels]
-    out = {}
+    out, made = {}, {}
     for seq, kind, r in sorted(commands, key=lambda x: x[0]):
         if kind == "c":
-            code = r["reservation_code"]
+            code = r.get("booking_seq") or r["reservation_code"]
             if r["action"] != "cancel" or not code:
                 out[seq] = (False, "bad_action", None)
             elif code not in status:
@@ -67,7 +68,7 @@ def replay(requests, cancels, seats, events, reservations, links):
                 out[seq] = (False, "already_cancelled", None)
             else:
                 status[code] = "cancelled"
-                for sid in links.get(ids[code], []):
+                for sid in made.get(code) or links.get(ids.get(code), []):
                     for key in [k for k in free if k[0] == sid]:
                         free[key] = True
                     taken.discard(sid)
@@ -97,5 +98,6 @@ def replay(requests, cancels, seats, events, reservations, links):
             taken.add(x)
             for key in [k for k in free if k[0] == x]:
                 free[key] = False
+        status[seq], made[seq] = "active", s
         out[seq] = (True, None, None)
     return out

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from seatflow.session import scratch_path
 from seatflow.sources.tables import load_tables, read_table
-from seatflow.streaming import desk
+from seatflow.streaming import demand, desk
 from tests import replay
+from tests.conftest import assert_matches_sql
 
 
-def _expected(folder):
+def _expected(folder, own_cancels=False):
     con = duckdb.connect()
     cols = ["seq", "event_id", "seat_ids", "seat_id", "first_name", "last_name", "email", "phone"]
     reqs = [dict(zip(cols, r)) for r in con.execute(
@@ -21,6 +22,9 @@ def _expected(folder):
     cancels = [dict(zip(["seq", "action", "reservation_code"], r)) for r in con.execute(
         f"SELECT DISTINCT ON (seq) seq, action, reservation_code FROM '{folder}/cancel_requests.parquet' ORDER BY seq")
         .fetchall()]
+    if own_cancels:
+        cancels += [dict(zip(["seq", "action", "booking_seq", "reservation_code"], r)) for r in con.execute(
+            f"SELECT DISTINCT seq, action, booking_seq, NULL FROM '{folder}/new_booking_cancels.parquet'").fetchall()]
     seats = {}
     for i, e, st in con.execute(f"SELECT id, event_id, status FROM '{folder}/seats.parquet'").fetchall():
         seats[(i, e)] = seats.get((i, e), False) or st == "available"
@@ -68,6 +72,35 @@ def test_desk_result_does_not_depend_on_batches(spark, small_dir):
     assert len(os.listdir(os.path.join(many, "outcomes"))) >= 4
 
 
+def test_desk_with_late_files_and_cancelled_new_bookings(spark, small_dir):
+    """Each log is cut elsewhere, its files arrive out of order, and customers
+    cancel bookings that were made in the same or another batch."""
+    landing = scratch_path(spark, "desk-late")
+    for name, parts in (("booking_requests", [2, 0, 1]), ("cancel_requests", [0]), ("new_booking_cancels", [1, 0])):
+        log = read_table(spark, small_dir, name)
+        size = log.count() // len(parts) + 1
+        rows = log.orderBy("seq").collect()
+        for k in parts:
+            spark.createDataFrame(rows[k * size:(k + 1) * size], log.schema).coalesce(1) \
+                .write.parquet(os.path.join(landing, name, f"part={k}"))
+    work = scratch_path(spark, "desk-late-work")
+    desk.run_desk(spark, small_dir, work, files_per_batch=1, **{
+        f"{key}_path": f"{landing}/{name}/part=*/*.parquet" for key, name in (
+            ("bookings", "booking_requests"), ("cancels", "cancel_requests"), ("own_cancels", "new_booking_cancels"))})
+    expected = _expected(small_dir, own_cancels=True)
+    got = {r.seq: (r.ok, r.reason) for r in desk.desk_outcomes(spark, work).collect()}
+    assert got == {k: v[:2] for k, v in expected.items()}
+
+    own = {r.seq: r.booking_seq for r in read_table(spark, small_dir, "new_booking_cancels").collect()}
+    cancelled = {own[s]: s for s, v in expected.items() if s in own and v[0]}
+    assert cancelled
+    book = desk.desk_reservations(spark, load_tables(spark, small_dir), work).filter("booking_seq IS NOT NULL").collect()
+    bookings = {r.seq for r in read_table(spark, small_dir, "booking_requests").collect()}
+    assert {r.booking_seq: r.cancelled_seq for r in book} == {
+        s: cancelled.get(s) for s, v in expected.items() if s in bookings and v[0]}
+    assert all((r.status == "cancelled") == (r.cancelled_seq is not None) and r.seat_ids for r in book)
+
+
 def test_desk_restart_resumes_without_loss_or_doubles(spark, small_dir):
     one = scratch_path(spark, "desk-one-r")
     desk.run_desk(spark, small_dir, one)
@@ -111,3 +144,12 @@ def test_desk_with_compacted_state(spark, small_dir, monkeypatch):
     free_one = sorted(map(tuple, desk.desk_availability(spark, base, one).collect()))
     free_many = sorted(map(tuple, desk.desk_availability(spark, base, work).collect()))
     assert free_one == free_many
+
+
+def test_hourly_demand_counts_late_and_repeated_rows_once(spark, small_dir):
+    log = read_table(spark, small_dir, "booking_requests")
+    landing, work = scratch_path(spark, "demand-arrivals"), scratch_path(spark, "demand")
+    for k, part in enumerate((log.filter("seq % 3 = 1"), log.filter("seq % 3 = 0"), log)):
+        part.coalesce(1).write.parquet(f"{landing}/part={k}")
+    demand.run_demand_monitor(spark, f"{landing}/part=*/*.parquet", work, files_per_batch=1)
+    assert_matches_sql(demand.hourly_demand(spark, work), demand.HOURLY_DEMAND_SQL, small_dir)
