@@ -448,6 +448,14 @@ def stream_admin_commands(spark: SparkSession, path: str, work: str | None = Non
     return admin_stream.admin_outcomes(spark, work)
 
 
+def stream_admin_state(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+    """Apply the administrator log and the commands on events it creates as a
+    stream; every event with its seats afterwards."""
+    work = work or scratch_path(spark, "admin")
+    admin_stream.run_admin_stream(spark, path, work, new_events_path=desk.log_glob(path, "new_event_commands"))
+    return admin_stream.admin_state(spark, load_tables(spark, path), work)
+
+
 def apply_all_commands(spark: SparkSession, path: str) -> DataFrame:
     """Replay all three command logs into the next snapshot; rows per table."""
     return replay.apply_all_commands(spark, path, salt=code_salt(spark))

@@ -63,6 +63,11 @@ ADMIN_COMMANDS = _schema(
     ("target_id", T.LongType()), ("payload", T.StringType()),
 )
 
+NEW_EVENT_COMMANDS = _schema(
+    ("seq", T.LongType()), ("ts", T.TimestampNTZType()), ("create_seq", T.LongType()), ("kind", T.StringType()),
+    ("row_label", T.StringType()), ("seat_number", T.IntegerType()), ("payload", T.StringType()),
+)
+
 BASKETS = _schema(
     ("basket_id", T.LongType()), ("event_id", T.LongType()),
     ("seat_ids", T.ArrayType(T.LongType())),
@@ -104,6 +109,7 @@ INPUTS = {
     "cancel_requests": CANCEL_REQUESTS,
     "new_booking_cancels": NEW_BOOKING_CANCELS,
     "admin_commands": ADMIN_COMMANDS,
+    "new_event_commands": NEW_EVENT_COMMANDS,
     "baskets": BASKETS,
     "seat_rules": SEAT_RULES,
     "catalog_searches": CATALOG_SEARCHES,
