@@ -7,7 +7,9 @@ a random but fixed order (optimal densification). Bands of the signature are
 buckets. A bucket proposes stars, each member with two hubs, and never all its
 pairs. Proposed pairs are confirmed on the full sets, in two rounds: the most
 promising pair of every class first, then those that still join different
-components.
+components. Alike texts may share a bucket whose hubs are unlike both. So
+buckets that still hold different components are divided for the second round:
+members that share two of them meet in a narrower bucket, with hubs of its own.
 """
 
 from __future__ import annotations
@@ -76,8 +78,9 @@ def sign_texts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, shared) that buckets propose: every member with the bucket's
-    smallest id, and with the one whose hash for this bucket is smallest."""
+    """Pairs (a, b, shared, fits) that buckets propose: every member with the
+    bucket's smallest id, and with the one whose hash for this bucket is smallest.
+    Pairs that do not fit differ too much in size to be alike."""
     members = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
     rank = F.struct(F.xxhash64("id", "band"), "id", "n_shingles")
     hubs = members.groupBy("band").agg(
@@ -86,9 +89,22 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     hub = F.explode(F.array(F.col("low"), F.struct(F.col("any.id"), F.col("any.n_shingles")))).alias("hub")
     pairs = members.join(hubs, "band").select("id", "n_shingles", hub)
     small, large = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
-    return (pairs.where((F.col("id") != F.col("hub.id")) & (100 * small >= percent * large))
-            .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
+    return (pairs.where(F.col("id") != F.col("hub.id"))
+            .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"), (100 * small >= percent * large).alias("fits"))
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.first("fits").alias("fits")))
+
+
+def _divided(classes: DataFrame, joined: DataFrame) -> DataFrame:
+    """``classes`` with narrower buckets in place of their own: one for every two
+    buckets of a class that hold different components."""
+    members = (classes.select("id", "n_shingles", F.explode("bands").alias("band"))
+               .join(joined, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")))
+    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    # a class has at most BANDS buckets; in order, two classes pair them alike
+    own = (members.join(mixed, "band", "left_semi").groupBy("id", "n_shingles")
+           .agg(F.sort_array(F.collect_list("band")).alias("own")).where("size(own) > 1"))
+    two = F.transform("own", lambda x, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda y: F.xxhash64(x, y)))
+    return own.select("id", "n_shingles", F.flatten(two).alias("bands"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -130,6 +146,7 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     pairs = materialize(_candidates(classes, percent), "pairs")
     # the wanted ids grow with the corpus, so they are never broadcast
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    pairs = pairs.where("fits")
     texts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                         .join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                         .withColumnRenamed("doc_id", "id"), "texts")
@@ -137,7 +154,8 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
     links = materialize(_confirmed(best, texts, words, percent), "links")
     joined = components(links)
-    rest = pairs.join(best, ["a", "b"], "left_anti")
+    narrower = _candidates(_divided(classes, joined), percent).where("fits")
+    rest = pairs.select("a", "b").union(narrower.select("a", "b")).distinct().join(best, ["a", "b"], "left_anti")
     for end in ("a", "b"):
         rest = rest.join(joined.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
     open_pairs = rest.where("coalesce(of_a, a) <> coalesce(of_b, b)")
