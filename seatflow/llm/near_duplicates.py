@@ -80,16 +80,17 @@ def sign_texts(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b, shared, fits) that buckets propose: every member with the
     bucket's smallest id, and with the one whose hash for this bucket is smallest.
-    Pairs that do not fit differ too much in size to be alike."""
-    members = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
-    rank = F.struct(F.xxhash64("id", "band"), "id", "n_shingles")
+    Pairs that do not fit differ too much in size to be alike. Members of one
+    component need no pair."""
+    members = classes.select("id", "n_shingles", "component", F.explode("bands").alias("band"))
+    rank = F.struct(F.xxhash64("id", "band"), "id", "n_shingles", "component")
     hubs = members.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "n_shingles")).alias("low"),
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "n_shingles", "component")).alias("low"),
         F.min(rank).alias("any")).where("n > 1")
-    hub = F.explode(F.array(F.col("low"), F.struct(F.col("any.id"), F.col("any.n_shingles")))).alias("hub")
-    pairs = members.join(hubs, "band").select("id", "n_shingles", hub)
+    hub = F.explode(F.array(F.col("low"), F.struct("any.id", "any.n_shingles", "any.component"))).alias("hub")
+    pairs = members.join(hubs, "band").select("id", "n_shingles", "component", hub)
     small, large = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
-    return (pairs.where(F.col("id") != F.col("hub.id"))
+    return (pairs.where(F.col("component") != F.col("hub.component"))
             .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"), (100 * small >= percent * large).alias("fits"))
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.first("fits").alias("fits")))
 
@@ -101,10 +102,10 @@ def _divided(classes: DataFrame, joined: DataFrame) -> DataFrame:
                .join(joined, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")))
     mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     # a class has at most BANDS buckets; in order, two classes pair them alike
-    own = (members.join(mixed, "band", "left_semi").groupBy("id", "n_shingles")
+    own = (members.join(mixed, "band", "left_semi").groupBy("id", "n_shingles", "component")
            .agg(F.sort_array(F.collect_list("band")).alias("own")).where("size(own) > 1"))
     two = F.transform("own", lambda x, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda y: F.xxhash64(x, y)))
-    return own.select("id", "n_shingles", F.flatten(two).alias("bands"))
+    return own.select("id", "n_shingles", "component", F.flatten(two).alias("bands"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -143,7 +144,7 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     signed = materialize(sign_texts(docs, words), "signatures")
     classes = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy("shingle_set").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "classes")
-    pairs = materialize(_candidates(classes, percent), "pairs")
+    pairs = materialize(_candidates(classes.withColumn("component", F.col("id")), percent), "pairs")
     # the wanted ids grow with the corpus, so they are never broadcast
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     pairs = pairs.where("fits")
