@@ -43,7 +43,7 @@ def _blocks(prints: np.ndarray) -> list[np.ndarray]:
 class ItemIndex:
     """Items by length, with their fingerprints and weighted shingles."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], shared: tuple[np.ndarray, np.ndarray]):
         data, sizes = "".join(texts).encode(), [len(t.encode()) for t in texts]
         data, ends = np.frombuffer(data, np.uint8), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         starts, stops, first = word_places(data, ends)
@@ -53,9 +53,9 @@ class ItemIndex:
         self.ids = np.array(ids)
         self.shingles = [np.unique(hashes[a:b]) for a, b in zip(places[:-1], places[1:])]
         used = np.flatnonzero(length >= SHINGLE_WORDS)
+        self.known = np.unique(np.concatenate([self.shingles[i] for i in used] or [np.zeros(0, np.uint64)]))
         # a shingle that many items share says less about any one of them
-        self.known, times = np.unique(np.concatenate([self.shingles[i] for i in used] or [np.zeros(0, np.uint64)]), return_counts=True)
-        self.weights = 1 / np.sqrt(times)
+        self.shared, self.weights = shared[0], 1 / np.sqrt(shared[1])
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - _FILTER_BITS)] = True
         prints = fingerprints(words, first[:-1], first[1:]) if len(words) else np.zeros(len(ids), np.uint64)
@@ -78,10 +78,10 @@ class ItemIndex:
         return maybe[self.known[at] == hashes[maybe]]
 
     def weight(self, hashes: np.ndarray) -> float:
-        if not len(hashes):
-            return 0.0
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return float(np.where(self.known[at] == hashes, self.weights[at], 1.0).sum())
+        if not len(self.shared):
+            return float(len(hashes))
+        at = np.minimum(np.searchsorted(self.shared, hashes), len(self.shared) - 1)
+        return float(np.where(self.shared[at] == hashes, self.weights[at], 1.0).sum())
 
     def similarity(self, window: np.ndarray, item: int) -> float:
         """Shared weight over joint weight of two shingle sets."""
@@ -132,23 +132,43 @@ class ItemIndex:
                     yield item, int(starts[w]), int(ends[w] - starts[w]), distance, similarity
 
 
+def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several items have, in order, and how many items have each."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, ends in text_blocks(batch.column("text")):
+                hashes, places = shingle_hashes(data, ends, SHINGLE_WORDS)
+                used = np.flatnonzero(np.diff(word_places(data, ends)[2]) >= SHINGLE_WORDS)
+                own = [np.unique(hashes[places[i]:places[i + 1]]) for i in used]
+                if own:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64))], ["shingle"])
+
+    found = items.select("text").mapInArrow(split, "shingle long").groupBy("shingle").count().where("count > 1").toArrow()
+    hashes = found.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], found.column("count").to_numpy()[order]
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """One row for each benchmark item found in a document: doc_id, item_id,
     first_word and n_words of the window, distance of the fingerprints and
     similarity.
 
     ``benchmark`` (item_id, text) may be of any size; it is searched for in
-    passes of about ``items_per_pass`` items. Items with fewer than five words
+    passes of about ``items_per_pass`` items, whose number does not affect the
+    result: shingles are weighted by the whole benchmark. Items with fewer than five words
     are too short to be recognised and null texts are empty: neither is ever
     found. An item that occurs several times in a document is reported once."""
     names = ["doc_id", "item_id", "first_word", "n_words", "distance", "similarity"]
     schema = "doc_id long, item_id long, first_word long, n_words long, distance long, similarity double"
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
     passes = -(-items.count() // items_per_pass)
+    shared = shared_shingles(items)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def one_pass(rows: list) -> DataFrame:
-        index = ItemIndex([r.item_id for r in rows], [r.text for r in rows])
+        index = ItemIndex([r.item_id for r in rows], [r.text for r in rows], shared)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
