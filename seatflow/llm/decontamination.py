@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from seatflow.llm.blocks import LOWER, range_hashes, shingle_hashes, text_blocks, word_places
 
 SHINGLE_WORDS, MIN_SIMILARITY = 5, 0.8
-RADIUS = 11
+#: Bits in which the fingerprints of a passage just above the least similarity may differ.
+RADIUS = 16
 #: Items that are looked for in one pass over the corpus; more take more passes.
 ITEMS_PER_PASS = 20_000
 _BOUNDS = np.linspace(0, 64, RADIUS + 2).astype(int)
