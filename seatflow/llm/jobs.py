@@ -3,11 +3,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatflow.llm import (decontamination, language, mixing, near_duplicates, quality_rules, repeated_passages, secrets,
-                          sharding, site_quality, toxicity)
+from seatflow.llm import (decontamination, jaccard_join, language, mixing, near_duplicates, quality_rules, repeated_passages,
+                          secrets, sharding, site_quality, token_alignment, toxicity)
 from seatflow.llm.samples import fold
 
 
@@ -94,3 +96,17 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "tagged")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def join_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by a similarity of 80 % of their five-word shingles: doc_id,
+    n_shingles and component_id."""
+    return jaccard_join.join_similar(_read(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document; their files
+    lie in ``tokenizers``, by default the folder that TOKENIZER_DIR names."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        _read(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
