@@ -106,19 +106,22 @@ def sign_texts(docs: DataFrame, counts: np.ndarray, words: int, percent: int) ->
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, _PREFIX)
 
 
-def _posting_lists(classes: DataFrame) -> DataFrame:
+def _posting_lists(signed: DataFrame, classes: DataFrame) -> DataFrame:
     """(key, id, n_shingles, matches, level, weight, lone): who shares prefix
     shingles with whom. Shingles with the same members form one list of that
     weight; ``level`` is the number of matches from which on a member's prefix
     holds them, and ``lone`` counts its prefix shingles that no other text has."""
-    spread = classes.select("id", "n_shingles", "matches", F.size("prefix").alias("length"), "base", F.posexplode("prefix").alias("at", "token"))
-    entries = spread.select("id", "n_shingles", "matches", "length", "token", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).alias("level"))
-    shared = entries.groupBy("token").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id", "level")).alias("x"), F.bit_xor(F.xxhash64("level", "id")).alias("y")).where("n > 1")
-    lists = materialize(entries.join(shared, "token").groupBy(F.xxhash64("n", "x", "y").alias("key"), "id", "level").agg(
-        F.count(F.lit(1)).alias("weight"), *[F.first(c).alias(c) for c in ("n_shingles", "matches", "length")]), "lists")
-    lone = lists.groupBy("id").agg((F.first("length") - F.sum("weight")).alias("lone"))
-    return lists.drop("length").join(lone, "id")
+    first = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    entries = first.select(F.col("doc_id").alias("id"), "base", F.posexplode("prefix").alias("at", "token")).select(
+        "id", "token", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).cast("byte").alias("level"))
+    # most shingles are in one text only, so little is left after this join
+    often = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
+    shared = materialize(entries.join(often, "token"), "entries")
+    lists = shared.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id", "level")).alias("x"), F.bit_xor(F.xxhash64("level", "id")).alias("y"))
+    members = shared.join(lists, "token").groupBy(F.xxhash64("n", "x", "y").alias("key"), "id", "level").agg(F.count(F.lit(1)).alias("weight"))
+    lone = shared.groupBy("id").agg(F.count(F.lit(1)).alias("n")).join(classes, "id").select(
+        "id", "n_shingles", "matches", (F.col("length") - F.col("n")).alias("lone"))
+    return members.join(lone, "id")
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -148,8 +151,11 @@ def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
                          pa.array(shared, pa.int64()), pa.array(linked, pa.bool_()), pa.array(other, pa.list_(pa.int64()))],
                         ["a", "b", "wide", "n_a", "both", "linked", "other"])
 
-    joined = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-              .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
+    pairs = materialize(pairs, "pairs")
+    joined = pairs
+    for end in ("a", "b"):
+        own = texts.withColumnRenamed("id", end).join(pairs.select(end).distinct(), end, "left_semi")
+        joined = joined.join(own.withColumnRenamed("text", f"text_{end}"), end)
     found = joined.select("a", "b", "wide", "text_a", "text_b").mapInArrow(
         compare, "a long, b long, wide boolean, n_a long, both long, linked boolean, other array<long>")
     return materialize(found, "compared")
@@ -222,11 +228,11 @@ def _pairs_beside_hub(stars: DataFrame, percent: int) -> DataFrame:
             .where("shared >= need").select("a", F.col("other").alias("b")))
 
 
-def link_texts(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def link_texts(signed: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) for all classes that are similar to another one.
     ``docs`` (id, text) holds their texts."""
-    lists = materialize(_posting_lists(classes), "lists")
-    texts = materialize(docs.join(lists.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
+    lists = materialize(_posting_lists(signed, classes), "lists")
+    texts = materialize(docs.join(lists.select("id").distinct(), "id", "left_semi"), "texts")
 
     # the most promising hub of every text joins most of the similar ones at once
     stars = _stars(lists.withColumn("component", F.col("id")))
@@ -255,8 +261,8 @@ def join_similar(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN
     however long; one task holds the shingles of one pair."""
     signed = materialize(sign_texts(docs, shingle_counts(docs, words), words, percent), "signed")
     classes = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy("shingle_set").agg(
-        F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "prefix", "base", "matches")]), "classes")
-    joined = link_texts(classes, docs.select(F.col("doc_id").cast("long").alias("id"), "text"), words, percent)
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("matches").alias("matches"), F.first(F.size("prefix")).alias("length")), "classes")
+    joined = link_texts(signed, classes, docs.select(F.col("doc_id").cast("long").alias("id"), "text"), words, percent)
     found = _with_component(classes.select("shingle_set", "id"), joined).select("shingle_set", F.col("component").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "shingle_set").join(found, "shingle_set", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
