@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatflow.session import materialize
+
 ID_BLOCK = 1 << 16
 
 
@@ -77,4 +79,32 @@ def event_listing_position(df: DataFrame, partition: Sequence[str] = (),
 def newest_first_position(df: DataFrame, ts: str = "created_at", tie: str = "reservation_id",
                           name: str = "position") -> DataFrame:
     """Newest-first order: ``ts`` descending, then ``tie`` descending."""
-    return with_position(df, [(ts, False), (tie, False)], (F.date_trunc("minute", F.col(ts)), False), (), name)
+    return ranked(df, [(ts, False), (tie, False)], (), name)
+
+
+#: Bits that number the rows of one task in ``monotonically_increasing_id``.
+_TASK_BITS = 33
+
+
+def ranked(df: DataFrame, order: Sequence[tuple[str, bool]], partition: Sequence[str] = (), name: str = "position") -> DataFrame:
+    """Add ``name``: the 1-based rank of each row within ``partition`` by the
+    columns of ``order`` (name, ascending).
+
+    All rows are sorted once, by ranges that Spark balances whatever the values
+    are; a rank is the place in the row's range plus the sizes of the ranges
+    before. ``df`` is evaluated once and may be of any cost. Rows that are equal in
+    ``order`` get ranks in any order."""
+    by = [F.col(c).asc() for c in partition] + [_dir(c, a) for c, a in order]
+    rows = materialize(df, "unranked")
+    # written, so that every later use sees the same ranges
+    placed = materialize(rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id()), "ranges")
+    task = F.shiftrightunsigned("_at", _TASK_BITS)
+    sizes = placed.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    starts = sizes.select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    whole = placed.withColumn("_task", task).join(F.broadcast(starts), "_task").withColumn(
+        name, F.col("_start") + F.col("_at").bitwiseAND((1 << _TASK_BITS) - 1) + 1).drop("_task", "_start", "_at")
+    if not partition:
+        return whole
+    first = whole.groupBy(*partition).agg(F.min(name).alias("_first"))
+    return _null_safe_join(whole, first, list(partition), "_p_").withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")

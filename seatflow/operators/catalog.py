@@ -13,16 +13,10 @@ from pyspark.sql import functions as F
 
 from seatflow.functions.ranking import event_listing_position
 from seatflow.functions.text import badge, date_pl, like_contains, money_label
+from seatflow.operators.text_search import attribute, candidates, term_pieces, text_pieces
 from seatflow.session import materialize
 from seatflow.sources.tables import Tables
 
-# Searches are a short, fixed list; a list up to this size is broadcast to
-# every task that scans events, a longer one takes a shuffled join instead.
-SEARCH_BROADCAST_LIMIT = 100_000
-
-# Key under which a search without a category filter meets every event.
-_ANY_CATEGORY = "\u0000any"
-
 ACTIVE = "active"
 
 
@@ -66,31 +60,30 @@ def catalog_search(t: Tables, searches: DataFrame) -> DataFrame:
     A term matches when the Unicode-lower-cased title, location or category
     is ``LIKE '%term%'`` (wildcards kept, backslash literal). A category other
     than null, empty or ``all`` must equal the event category exactly.
-    Searches join events on a category key: a filtered search meets only its
-    category, an unfiltered one the shared key every event also carries.
+    A search finds its events through a fixed part of its term or through its
+    category, whichever fewer events have. Equal searches are matched once.
     """
     cat = F.col("category")
-    unfiltered = cat.isNull() | (cat == "") | (cat == "all")
-    s = searches.select(
-        "search_id",
-        F.lower(F.coalesce(F.col("q"), F.lit(""))).alias("term"),
-        F.when(unfiltered, F.lit(_ANY_CATEGORY)).otherwise(cat).alias("cat_key"))
-    if searches.count() <= SEARCH_BROADCAST_LIMIT:
-        s = F.broadcast(s)
-
-    ev = events_with_counts(t, active_events(t)).select(
-        "event_id", "event_date", "event_time", "seats_total", "seats_available",
-        F.lower("title").alias("l_title"), F.lower("location").alias("l_location"),
-        F.lower("category").alias("l_category"),
-        F.explode(F.array(F.col("category"), F.lit(_ANY_CATEGORY))).alias("cat_key"))
+    asked = searches.select(
+        "search_id", F.lower(F.coalesce(F.col("q"), F.lit(""))).alias("term"),
+        F.when(cat.isNotNull() & ~cat.isin("", "all"), cat).alias("only"))
+    fixed = term_pieces(F.split("term", "[%_]"))
+    terms = asked.select("term", "only").distinct().withColumn(
+        "pieces", F.when(F.col("only").isNull(), fixed).otherwise(F.array_append(fixed, attribute(F.col("only")))))
+
+    fields = [F.lower(c) for c in ("title", "location", "category")]
+    ev = materialize(events_with_counts(t, active_events(t)).select(
+        "event_id", "event_date", "event_time", "seats_total", "seats_available", "category",
+        *[c.alias(f"field_{k}") for k, c in enumerate(fields)],
+        F.array_append(text_pieces(*fields), attribute(cat)).alias("pieces")), "listed")
 
     term = F.col("term")
-    hit = ((term == "") | like_contains(F.col("l_title"), term)
-           | like_contains(F.col("l_location"), term) | like_contains(F.col("l_category"), term))
+    hit = (term == "") | like_contains(F.col("field_0"), term) | like_contains(F.col("field_1"), term) | like_contains(F.col("field_2"), term)
+    found = candidates(ev, terms).filter(F.coalesce(F.col("only") == cat, F.col("only").isNull()) & hit)
+    matched = found.join(asked, found["term"].eqNullSafe(asked["term"]) & found["only"].eqNullSafe(asked["only"])).select(
+        "search_id", "event_id", "event_date", "event_time", "seats_total", "seats_available")
     # ranking reads its input several times; the text match runs once
-    matched = materialize(ev.join(s, "cat_key", "inner").filter(hit).select(
-        "search_id", "event_id", "event_date", "event_time", "seats_total", "seats_available"), "matches")
-    matched = event_listing_position(matched, partition=["search_id"])
+    matched = event_listing_position(materialize(matched, "matches"), partition=["search_id"])
     return matched.select("search_id", "event_id", "seats_total", "seats_available",
                           badge("seats_available").alias("badge"),
                           F.col("position").cast("int"))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seatflow.functions.ranking import newest_first_position, with_position
+from seatflow.functions.ranking import newest_first_position, ranked
 from seatflow.functions.seatmap import ticket_key
 from seatflow.functions.text import money_label, seat_code, seat_line, utrim
 from seatflow.operators.catalog import seat_counts
+from seatflow.operators.text_search import candidates, term_pieces, text_pieces
 from seatflow.schemas import MONEY, MONEY_SUM
 from seatflow.session import materialize
 from seatflow.sources.tables import Tables
@@ -72,6 +73,14 @@ def reservation_seat_totals(t: Tables) -> DataFrame:
         F.transform("_seats", lambda x: x["v"]).alias("seats"))
 
 
+def _with_reservations(t: Tables, reservations: DataFrame) -> Tables:
+    """The tables cut down to some reservations and their links, so that nothing
+    is totalled for the others."""
+    ids = reservations.select(F.col("id").alias("reservation_id"))
+    return t.replace(reservations=reservations.select(*t.reservations.columns),
+                     links=t.links.join(ids, "reservation_id", "left_semi").select(*t.links.columns))
+
+
 def ledger_rows(t: Tables) -> DataFrame:
     """Reservations with at least one line, with event fields and seat totals."""
     res = t.reservations.select(F.col("id").alias("reservation_id"), "event_id", *CONTACT)
@@ -100,7 +109,8 @@ def ticket_lookup(t: Tables, typed_codes: DataFrame) -> DataFrame:
     at least one line."""
     codes = typed_codes.select("code").filter(F.col("code").isNotNull()).distinct() \
         .withColumn("norm", F.upper(utrim("code")))
-    led = ledger_rows(t).select(F.col("reservation_code").alias("norm"), "reservation_id",
+    wanted = t.reservations.join(codes.select(F.col("norm").alias("reservation_code")).distinct(), "reservation_code", "left_semi")
+    led = ledger_rows(_with_reservations(t, wanted)).select(F.col("reservation_code").alias("norm"), "reservation_id",
                                 "status", "seats_count", "total_price")
     out = codes.join(led, "norm", "left")
     return out.select("code", F.col("reservation_id").isNotNull().alias("found"), "reservation_id",
@@ -119,24 +129,17 @@ def search_reservations(t: Tables, q: str) -> DataFrame:
     return led.filter(text.contains(F.lower(F.lit(q)))).select("reservation_id")
 
 
-# A stored list of searches up to this size is sent to every task.
-MOST_SEARCHES = 10_000
-
-
 def ledger_search_terms(t: Tables, searches: DataFrame) -> DataFrame:
-    """``search_reservations`` for a short stored list of texts (search_id, q):
-    every match with its position in the search, newest first. A null text
-    counts as empty and matches everything. Lists of more than ``MOST_SEARCHES``
-    rows raise an error; run them in parts."""
-    terms = searches.select("search_id", F.lower(F.coalesce("q", F.lit(""))).alias("term"))
-    if terms.limit(MOST_SEARCHES + 1).count() > MOST_SEARCHES:
-        raise ValueError(f"more than {MOST_SEARCHES} searches at once")
+    """``search_reservations`` for a stored list of texts (search_id, q) of any
+    length: every match with its position in the search, newest first. A null text
+    counts as empty and matches everything. Equal texts are searched once."""
+    asked = searches.select("search_id", F.lower(F.coalesce("q", F.lit(""))).alias("term"))
+    terms = asked.select("term").distinct().withColumn("pieces", term_pieces(F.array("term")))
     text = F.lower(F.concat_ws(" ", "first_name", "last_name", "email", "event_title"))
-    led = ledger_rows(t).select("reservation_id", "created_at", text.alias("_text"))
-    found = materialize(led.join(F.broadcast(terms), F.col("_text").contains(F.col("term")))
-                        .select("search_id", "reservation_id", "created_at"), "matches")
-    return with_position(found, [("created_at", False), ("reservation_id", False)],
-                         (F.date_trunc("day", F.col("created_at")), False), ["search_id"]) \
+    led = materialize(ledger_rows(t).select("reservation_id", "created_at", text.alias("_text")), "ledger-texts")
+    found = candidates(led.withColumn("pieces", text_pieces(F.col("_text"))), terms).filter(F.col("_text").contains(F.col("term")))
+    found = found.join(asked, "term").select("search_id", "reservation_id", "created_at")
+    return ranked(found, [("created_at", False), ("reservation_id", False)], ["search_id"]) \
         .select("search_id", "reservation_id", F.col("position").cast("bigint"))
 
 
@@ -160,11 +163,21 @@ def cancelled_event_refunds(t: Tables) -> DataFrame:
 
 def recent_reservations(t: Tables, k: int = 5) -> DataFrame:
     """The ``k`` newest ledger rows (ties in the same second: higher id first).
-    Planned as a top-k that keeps only ``k`` rows per task."""
+
+    Nearly every reservation is in the ledger, so the newest ones are looked at
+    first. Only if too few of them are, for lack of an event or a seat, the search
+    widens."""
+    newest = [F.col("created_at").desc(), F.col("id").desc()]
     order = [F.col("created_at").desc(), F.col("reservation_id").desc()]
-    top = ledger_rows(t).select("reservation_id", "reservation_code", "created_at") \
-        .orderBy(*order).limit(k)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    looked_at, seen = 20 * k, 0
+    while True:
+        some = materialize(t.reservations.orderBy(*newest).limit(looked_at), "newest")
+        top, found = materialize(ledger_rows(_with_reservations(t, some)).select("reservation_id", "reservation_code", "created_at")
+                                 .orderBy(*order).limit(k), "recent", n=F.count(F.lit(1)))
+        before, seen = seen, some.count()
+        if found["n"] == k or seen == before or seen < looked_at:
+            return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        looked_at *= 100
 
 
 def dashboard_figures(t: Tables) -> DataFrame:

@@ -106,3 +106,13 @@ def test_check_availability_ignores_other_requests(spark):
     checked = validation.with_booking_checks(_requests(spark, [(1, 1, ["1"]), (2, 1, ["1"])])).filter("ok")
     out = {r.seq: r.ok for r in booking.check_booking_availability(checked, t).collect()}
     assert out == {1: True, 2: True}
+
+
+def test_a_long_chain_of_overlapping_requests(spark):
+    """Every request overlaps the next one, so each waits for the one before."""
+    n = 1000
+    rows = [(e, 2 * k + e, seat + 10_000 * e) for e in (0, 1) for k in range(n) for seat in (k, k + 1)]
+    pairs = spark.createDataFrame(rows, "event_id long, seq long, seat_id long")
+    winners, n_won = booking.resolve_first_come(pairs, ["seat_id"])
+    assert sorted(r.seq for r in winners.collect()) == sorted(2 * k + e for e in (0, 1) for k in range(0, n, 2))
+    assert n_won == n

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seatflow.functions.ranking import with_position
+from seatflow.functions.ranking import ranked, with_position
 from seatflow.functions.text import date_pl, like_contains, money_label, row_label, utrim
 
 
@@ -56,3 +56,12 @@ def test_position_equals_row_number(spark):
     w2 = Window.orderBy(F.col("event_date").desc(), F.col("event_id").desc())
     want2 = df.withColumn("want", F.row_number().over(w2))
     assert desc.join(want2, "event_id").filter(F.col("position") != F.col("want")).count() == 0
+
+
+def test_ranks_of_sparse_ids(spark):
+    ids = [(k % 3, (k * 0x9E3779B97F4A7C15) % (1 << 62)) for k in range(3000)]
+    df = spark.createDataFrame(ids, "part int, id long").repartition(5)
+    got = {r.id: r.position for r in ranked(df, [("id", False)]).collect()}
+    assert got == {i: k for k, i in enumerate(sorted((i for _, i in ids), reverse=True), 1)}
+    got = {(r.part, r.id): r.position for r in ranked(df, [("id", True)], ["part"]).collect()}
+    assert got == {(p, i): k for p in range(3) for k, i in enumerate(sorted(i for q, i in ids if q == p), 1)}
