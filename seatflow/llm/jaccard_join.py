@@ -126,7 +126,9 @@ def _posting_lists(signed: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare the full shingle sets of the pairs (a, b, wide): adds n_a, both (how
-    many they share), linked and, for wide pairs, other: what only ``a`` has."""
+    many they share), linked and, for wide pairs, other: the prefix of what only ``a``
+    has, by hash. Texts that are similar to each other share some of it if they
+    share anything that ``b`` lacks."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +146,10 @@ def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
                         sizes.append(len(x))
                         shared.append(both)
                         linked.append(100 * both >= percent * (len(x) + len(y) - both))
-                        other.append(x[~common].view(np.int64) if wide[first + i] else None)
+                        beside = x[~common]
+                        # a similar text shares at least this many shingles beside b's, so one of the others too
+                        need = max((percent * len(x) + 99) // 100 - both, 1)
+                        other.append(beside[:max(len(beside) - need + 1, 0)].view(np.int64) if wide[first + i] else None)
                     rows = slice(first + start, first + stop)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("a")[rows], batch.column("b")[rows], batch.column("wide")[rows], pa.array(sizes, pa.int64()),
@@ -211,21 +216,18 @@ def _short_pairs(stars: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_beside_hub(stars: DataFrame, percent: int) -> DataFrame:
-    """Pairs around a hub ``b`` that share shingles which the hub lacks: as many as
-    they need to be similar beyond what each shares with the hub."""
-    lacking = stars.select("b", "a", F.explode("other").alias("token"))
+    """Pairs around a hub ``b`` that share shingles which the hub lacks."""
+    lacking = stars.select("b", "a", "component", F.explode("other").alias("token"))
     shared = lacking.groupBy("b", "token").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "a")).alias("y")).where("n > 1")
-    lists = lacking.join(shared, ["b", "token"]).groupBy("b", F.xxhash64("n", "x", "y").alias("key"), "a").agg(F.count(F.lit(1)).alias("weight"))
-    lists = lists.join(stars.select("b", "a", "n_a", "both", "component"), ["b", "a"])
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "a")).alias("y"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").drop("low", "high")
+    lists = lacking.drop("component").join(shared, ["b", "token"]).select("b", F.xxhash64("n", "x", "y").alias("key"), "a").distinct()
+    lists = lists.join(stars.select("b", "a", "n_a", "component"), ["b", "a"])
     x, y = lists.alias("x"), lists.alias("y")
-    total = F.col("x.n_a") + F.col("y.n_a")
-    need = F.greatest(F.lit(1), F.ceil(percent * total / F.lit(100 + percent)).cast("long") - F.least("x.both", "y.both"))
     small, large = F.least("x.n_a", "y.n_a"), F.greatest("x.n_a", "y.n_a")
     return (x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.a") > F.col("y.a"))
                    & (F.col("x.component") != F.col("y.component")) & (100 * small >= percent * large))
-            .groupBy("x.b", F.col("x.a").alias("a"), F.col("y.a").alias("other")).agg(F.sum("x.weight").alias("shared"), F.max(need).alias("need"))
-            .where("shared >= need").select("a", F.col("other").alias("b")))
+            .select(F.col("x.a").alias("a"), F.col("y.a").alias("b")))
 
 
 def link_texts(signed: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
