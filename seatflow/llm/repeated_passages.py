@@ -71,16 +71,18 @@ def pieces_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams[anchors[change]], mix((sums[last] - sums[change]) * down[change]), change, stop - change
 
 
-def _later(ids: np.ndarray, starts: np.ndarray, *content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by content, then by document and place, and whether each entry in
-    this order has an equal one at an earlier place."""
+def _later(ids: np.ndarray, starts: np.ndarray, *content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order by content, then by document and place; which entries in this order
+    are the first of their content, and which have an equal one at an earlier
+    place. Entries of a repeated row are neither: their place is the same."""
     order = np.lexsort((starts, ids, *content))
     same = np.ones(max(len(order) - 1, 0), bool)
     for c in content:
         same &= c[order][1:] == c[order][:-1]
-    first = np.flatnonzero(np.concatenate([[True], ~same])) if len(order) else order
+    new = np.concatenate([[True], ~same])[:len(order)]
+    first = np.flatnonzero(new)
     first = np.repeat(first, np.diff(np.append(first, len(order))))
-    return order, (ids[order] != ids[order][first]) | (starts[order] != starts[order][first])
+    return order, new, (ids[order] != ids[order][first]) | (starts[order] != starts[order][first])
 
 
 def _joined(ids: np.ndarray, starts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,13 +103,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key, piece, start, n = pieces_of(data, ends)
             text = np.searchsorted(ends, start, "right") - 1
             ids, start = doc_ids[row + text], start - ends[text]
-            order, later = _later(ids, start, piece, key)
+            order, new, later = _later(ids, start, piece, key)
             gone = order[later]
             if len(gone):
                 runs = _joined(ids[gone], start[gone], n[gone])
                 nothing = pa.nulls(len(runs[0]), pa.int64())
                 yield _batch(PIECES, nothing, nothing, *runs)
-            kept = np.sort(order[~later])
+            kept = np.sort(order[new])
             yield _batch(PIECES, key[kept].view(np.int64), piece[kept].view(np.int64), ids[kept], start[kept], n[kept])
 
 
@@ -125,8 +127,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     key, piece, ids, start, n = (np.concatenate(c) for c in zip(*held))
     held.clear()
-    order, later = _later(ids, start, piece, key)
-    gone, rest = order[later], order[~later]
+    order, new, later = _later(ids, start, piece, key)
+    gone, rest = order[later], order[new]
     yield _batch(RUNS, pa.nulls(len(gone), pa.int64()), ids[gone], start[gone], n[gone])
     _, group, pieces = np.unique(key[rest], return_inverse=True, return_counts=True)
     pieces = pieces[group]
@@ -155,7 +157,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if before is None or (doc_id, start + at) < before:
                         seen[key] = (doc_id, start + at)
                         out.append((key, doc_id, start + at, 1, body[start + at:start + at + LENGTH]))
-                    else:
+                    elif before != (doc_id, start + at):
                         out.append((None, doc_id, start + at, 1, b""))
         if out:
             yield _batch(RUNS + ", text binary", *[pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])])
@@ -209,6 +211,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if table is None or not len(table):
         return
     table = table.sort_by([("key", "ascending"), ("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
+    # rows that repeat a document repeat its runs, at the same places
+    places = [table.column(c).to_numpy() for c in ("key", "doc_id", "start")]
+    table = table.filter(pa.array(np.concatenate([[True], np.any([p[1:] != p[:-1] for p in places], axis=0)]))).combine_chunks()
     key, ids, start, n = (table.column(c).to_numpy() for c in ("key", "doc_id", "start", "n"))
     data, ends = string_bytes(table.column("text").combine_chunks())
     groups = np.append(np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])), len(key))
@@ -219,7 +224,6 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = np.repeat(np.arange(a, b), n[a:b])
         within = np.arange(len(run)) - np.repeat(np.cumsum(n[a:b]) - n[a:b], n[a:b])
         again = repeats(data[ends[a]:ends[b]], ends[run] - ends[a] + within)
-        # a row that repeats a document's id repeats its strings, which is no earlier place
         found = _joined(ids[run[again]], (start[run] + within)[again], np.ones(int(again.sum()), np.int64))
         yield _batch(RUNS, pa.nulls(len(found[0]), pa.int64()), *found)
         at = stop

@@ -3,7 +3,7 @@
 Texts are folded first: lower case, look-alike letters and digits standing for
 letters are replaced, everything else becomes a blank. The lexicon holds word
 beginnings, each with the logarithm of how much more often it occurs in toxic
-texts, and exceptions: longer beginnings that contain a term and are harmless.
+texts, and exceptions: harmless words or phrases that contain a term.
 One Aho-Corasick automaton finds all of them in a single pass. The weight that
 is found, less the exceptions, is normalised by the text's length and turned
 into a probability.
@@ -84,19 +84,25 @@ class Lexicon:
             found = ahocorasick.Automaton()
             for term, weight in self.terms.items():
                 found.add_word(f" {term}", (len(term), weight))
-            for term in self.exceptions:
-                found.add_word(f" {term}", (len(term), None))
+            for phrase in map(fold_text, self.exceptions):
+                if phrase.strip():
+                    found.add_word(phrase.rstrip(), (len(phrase.rstrip()) - 1, None))
             found.make_automaton()
             self.automaton.append(found)
-        hits: dict[int, float | None] = {}
+        hits: dict[int, tuple[int, float]] = {}
+        harmless: dict[int, int] = {}
         for end, (length, weight) in self.automaton[0].iter(folded):
-            start = end - length
             if weight is None:
-                hits[start] = None
-            elif start not in hits:
-                hits[start] = weight
-        found_weights = [w for w in hits.values() if w is not None]
-        return sum(found_weights), len(found_weights)
+                harmless[end - length] = end
+            else:
+                hits.setdefault(end - length, (end, weight))
+        total, n, reach = 0.0, 0, -1
+        for start in sorted(hits.keys() | harmless.keys()):
+            reach = max(reach, harmless.get(start, -1))
+            end, weight = hits.get(start, (-1, 0.0))
+            if end > reach:  # no exception holds the whole term
+                total, n = total + weight, n + 1
+        return total, n
 
     def score(self, text: str | None) -> tuple[float, int]:
         folded = fold_text(text)
@@ -137,7 +143,9 @@ def _tidy(strong: dict[str, tuple[int, float]]) -> dict[str, float]:
 def fit_lexicon(docs: DataFrame, labels: DataFrame, per_label: int = ROWS_PER_LABEL,
                 exceptions: frozenset[str] = frozenset()) -> Lexicon:
     """Learn terms, exceptions and scale from ``labels`` (doc_id, toxic), at most
-    ``per_label`` rows of each label. Without labelled rows the lexicon is empty."""
+    ``per_label`` rows of each label. Without labelled rows the lexicon is empty.
+    A term within one of the ``exceptions``, words or phrases in any spelling, does
+    not count."""
     ids = labelled_sample(labels, "toxic", per_label)
     sample = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "toxic")
 
