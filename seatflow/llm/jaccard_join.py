@@ -110,7 +110,8 @@ def _posting_lists(signed: DataFrame, classes: DataFrame) -> DataFrame:
     """(key, id, n_shingles, matches, level, weight, lone): who shares prefix
     shingles with whom. Shingles with the same members form one list of that
     weight; ``level`` is the number of matches from which on a member's prefix
-    holds them, and ``lone`` counts its prefix shingles that no other text has."""
+    holds them, and ``lone`` counts its prefix shingles that no other text has. Texts
+    that share fewer prefix shingles than they ask for are similar to none."""
     first = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     entries = first.select(F.col("doc_id").alias("id"), "base", F.posexplode("prefix").alias("at", "token")).select(
         "id", "token", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).cast("byte").alias("level"))
@@ -119,7 +120,7 @@ def _posting_lists(signed: DataFrame, classes: DataFrame) -> DataFrame:
     shared = materialize(entries.join(often, "token"), "entries")
     lists = shared.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id", "level")).alias("x"), F.bit_xor(F.xxhash64("level", "id")).alias("y"))
     members = shared.join(lists, "token").groupBy(F.xxhash64("n", "x", "y").alias("key"), "id", "level").agg(F.count(F.lit(1)).alias("weight"))
-    lone = shared.groupBy("id").agg(F.count(F.lit(1)).alias("n")).join(classes, "id").select(
+    lone = shared.groupBy("id").agg(F.count(F.lit(1)).alias("n")).join(classes, "id").where("n >= matches").select(
         "id", "n_shingles", "matches", (F.col("length") - F.col("n")).alias("lone"))
     return members.join(lone, "id")
 
@@ -175,16 +176,19 @@ def _hubs(lists: DataFrame) -> DataFrame:
     """Length and hub of every list that holds more than one component. The hub
     is the text with the fewest shingles of its own."""
     return lists.groupBy("key").agg(
-        F.countDistinct("id").alias("n"), F.min(F.struct("lone", "id", "component")).alias("hub"),
+        F.countDistinct("id").alias("n"), F.min(F.struct("lone", "id", "component", "n_shingles", "matches")).alias("hub"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key", "n", "hub")
 
 
-def _stars(lists: DataFrame) -> DataFrame:
+def _stars(lists: DataFrame, percent: int) -> DataFrame:
     """Every text ``a`` with the hub ``b`` of each of its lists; ``wide`` if one of
-    these is long."""
+    these is long. Other pairs are left out unless they may be similar."""
+    small, large = F.least("n_shingles", "hub.n_shingles"), F.greatest("n_shingles", "hub.n_shingles")
     return (lists.join(_hubs(lists), "key").where("id <> hub.id")
             .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b")).agg(
-                F.sum("weight").alias("weight"), F.max(F.col("n") > LONG_LIST).alias("wide")))
+                F.sum("weight").alias("weight"), F.max(F.col("n") > LONG_LIST).alias("wide"),
+                F.first(100 * small >= percent * large).alias("fits"), F.first(F.greatest("matches", "hub.matches")).alias("asked"))
+            .where("wide or fits and weight >= asked"))
 
 
 def _pairs_of_short_lists(lists: DataFrame, percent: int) -> DataFrame:
@@ -237,7 +241,7 @@ def link_texts(signed: DataFrame, classes: DataFrame, docs: DataFrame, words: in
     texts = materialize(docs.join(lists.select("id").distinct(), "id", "left_semi"), "texts")
 
     # the most promising hub of every text joins most of the similar ones at once
-    stars = _stars(lists.withColumn("component", F.col("id")))
+    stars = _stars(lists.withColumn("component", F.col("id")), percent)
     best = stars.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("best"))
     compared = _compare(stars.join(best, "a").where("wide or b = best").select("a", "b", "wide"), texts, words, percent)
     links = compared.where("linked").select("a", "b")
