@@ -9,67 +9,67 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatflow.session import materialize
 from seatflow.sources.tables import Tables
 
 
-def _breach(df: DataFrame, table: str, constraint: str, key: F.Column, column: F.Column | None = None) -> DataFrame:
-    col = column if column is not None else F.lit(None).cast("string")
-    return df.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint"),
-                     col.alias("column"), key.cast("string").alias("key_value"))
+#: References between the tables: table, its column, the rule's name, and the table referred to.
+REFERENCES = [
+    ("seats", "event_id", "fk_event", "show_events"),
+    ("reservations", "event_id", "fk_event", "show_events"),
+    ("reservations", "seat_id", "fk_seat", "seats"),
+    ("reservation_seats", "seat_id", "fk_seat", "seats"),
+    ("reservation_seats", "reservation_id", "fk_reservation", "reservations"),
+]
+
+
+def _key_faults(t: Tables) -> DataFrame:
+    """Keys that several rows own, or that none owns though some refer to them:
+    kind (a table, ``code`` or ``link``), the key as numbers a and b or as text s,
+    and how many rows own it.
+
+    Owned keys and references share one grouping. Each task first adds up its
+    own rows, so an event that most rows refer to costs one row a task."""
+    def keys(df: DataFrame, kind: str, own: int, a: str | None = None, b: str | None = None, s: str | None = None) -> DataFrame:
+        return df.dropna(subset=[c for c in (a, b, s) if c]).select(
+            F.lit(kind).alias("kind"), *[(F.col(c) if c else F.lit(None)).cast(kind_of).alias(name)
+                                         for name, c, kind_of in (("a", a, "bigint"), ("b", b, "bigint"), ("s", s, "string"))],
+            F.lit(own).cast("bigint").alias("own"))
+
+    tables = t.by_name()
+    parts = [keys(df, name, 1, "id") for name, df in tables.items()]
+    parts += [keys(tables[table], target, 0, column) for table, column, _, target in REFERENCES]
+    parts += [keys(t.reservations, "code", 1, s="reservation_code"), keys(t.links, "link", 1, "reservation_id", "seat_id")]
+    return reduce(DataFrame.unionByName, parts).groupBy("kind", "a", "b", "s").agg(F.sum("own").alias("own")).filter("own <> 1")
 
 
 def check_constraints(t: Tables) -> DataFrame:
     """One row per breach group of keys, NOT NULLs, unique codes and links,
     and references between the four tables; ``rows`` counts its rows."""
+    faults = materialize(_key_faults(t), "key-faults")
+    kind = F.col("kind")
+    repeated = faults.filter("own > 1").select(
+        F.when(kind == "code", "reservations").when(kind == "link", "reservation_seats").otherwise(kind).alias("table_name"),
+        F.when(kind == "code", "code_duplicate").when(kind == "link", "link_duplicate").otherwise("pk_duplicate").alias("constraint"),
+        F.lit(None).cast("string").alias("column"),
+        F.coalesce("s", F.concat_ws(":", "a", "b")).alias("key_value"), F.col("own").alias("rows"))
+
     parts = []
     for name, df in t.by_name().items():
-        ids = df.filter(F.col("id").isNotNull())
-        dup = ids.groupBy("id").count().filter("count > 1")
-        parts.append(dup.select(F.lit(name).alias("table_name"), F.lit("pk_duplicate").alias("constraint"),
-                                F.lit(None).cast("string").alias("column"),
-                                F.col("id").cast("string").alias("key_value"), F.col("count").alias("rows")))
-        # One pass per table: the names of the null columns of each row.
-        nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in df.columns]),
-                         lambda x: x.isNotNull())
-        nn = df.select(F.col("id"), F.explode(nulls).alias("column"))
-        parts.append(nn.groupBy("column", "id").count().select(
-            F.lit(name).alias("table_name"), F.lit("not_null").alias("constraint"), "column",
-            F.col("id").cast("string").alias("key_value"), F.col("count").alias("rows")))
-
-    codes = t.reservations.filter(F.col("reservation_code").isNotNull()) \
-        .groupBy("reservation_code").count().filter("count > 1")
-    parts.append(codes.select(F.lit("reservations").alias("table_name"), F.lit("code_duplicate").alias("constraint"),
-                              F.lit(None).cast("string").alias("column"),
-                              F.col("reservation_code").alias("key_value"), F.col("count").alias("rows")))
-    pairs = t.links.filter(F.col("reservation_id").isNotNull() & F.col("seat_id").isNotNull()) \
-        .groupBy("reservation_id", "seat_id").count().filter("count > 1")
-    parts.append(pairs.select(F.lit("reservation_seats").alias("table_name"),
-                              F.lit("link_duplicate").alias("constraint"),
-                              F.lit(None).cast("string").alias("column"),
-                              F.concat_ws(":", F.col("reservation_id").cast("string"),
-                                          F.col("seat_id").cast("string")).alias("key_value"),
-                              F.col("count").alias("rows")))
-
-    event_ids = t.events.select(F.col("id").alias("ref"))
-    seat_ids = t.seats.select(F.col("id").alias("ref"))
-    res_ids = t.reservations.select(F.col("id").alias("ref"))
-
-    def dangling(df: DataFrame, table: str, fk: str, ref: DataFrame, constraint: str) -> DataFrame:
-        rows = df.filter(F.col(fk).isNotNull()).select("id", F.col(fk).alias("ref")) \
-            .join(ref, "ref", "left_anti")
-        return rows.groupBy("id").count().select(
-            F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint"),
-            F.lit(None).cast("string").alias("column"), F.col("id").cast("string").alias("key_value"),
-            F.col("count").alias("rows"))
-
-    parts += [
-        dangling(t.seats, "seats", "event_id", event_ids, "fk_event"),
-        dangling(t.reservations, "reservations", "event_id", event_ids, "fk_event"),
-        dangling(t.reservations, "reservations", "seat_id", seat_ids, "fk_seat"),
-        dangling(t.links, "reservation_seats", "seat_id", seat_ids, "fk_seat"),
-        dangling(t.links, "reservation_seats", "reservation_id", res_ids, "fk_reservation"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+        found = df
+        breaches = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("constraint"), F.lit(c).alias("column")))
+                    for c in df.columns]
+        for table, column, constraint, target in REFERENCES:
+            if table == name:
+                absent = f"_absent_{column}"
+                missing = faults.filter((kind == target) & (F.col("own") == 0)).select(F.col("a").alias(absent))
+                found = found.join(missing, F.col(column) == F.col(absent), "left")
+                breaches.append(F.when(F.col(absent).isNotNull(), F.struct(
+                    F.lit(constraint).alias("constraint"), F.lit(None).cast("string").alias("column"))))
+        parts.append(found.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("key_value"),
+                                  F.explode(F.array_compact(F.array(*breaches))).alias("breach")))
+    rows = reduce(DataFrame.unionByName, parts).select("table_name", "breach.*", "key_value")
+    return repeated.unionByName(rows.groupBy("table_name", "constraint", "column", "key_value").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def active_holders(t: Tables) -> DataFrame:

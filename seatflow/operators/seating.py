@@ -60,22 +60,26 @@ def generate_seat_grid(events: DataFrame) -> DataFrame:
 def generate_seats_from_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Default grids of events that have rules, with sector, type, price and
     status set by the covering rule of highest (priority, rule_id) that gives
-    a value for that attribute."""
+    a value for that attribute. Work grows with the seats that rules cover."""
     ruled = events.join(rules.select("event_id").distinct().withColumnRenamed("event_id", "id"), "id", "left_semi")
     seat_type, price = default_seat_columns()
     grid = grid_cells(ruled).select(
         F.col("id").alias("event_id"), "row_no", F.col("seat_number").cast("int").alias("seat_number"),
         F.lit("A").alias("d_sector"), seat_type.alias("d_seat_type"), price.alias("d_price"),
         F.lit("available").alias("d_status"))
-    rl = rules.select("event_id", "rule_id", "priority", "row_from", "row_to", "seat_from", "seat_to",
-                      F.col("sector").alias("r_sector"), F.col("seat_type").alias("r_seat_type"),
-                      F.col("price").alias("r_price"), F.col("status").alias("r_status"))
-    covers = ((F.col("row_from").isNull() | (F.col("row_no") >= F.col("row_from")))
-              & (F.col("row_to").isNull() | (F.col("row_no") <= F.col("row_to")))
-              & (F.col("seat_from").isNull() | (F.col("seat_number") >= F.col("seat_from")))
-              & (F.col("seat_to").isNull() | (F.col("seat_number") <= F.col("seat_to"))))
-    cells = grid.select("event_id", "row_no", "seat_number")
-    hits = cells.join(rl, "event_id").filter(covers)
+    # A rule's ranges, cut to the size of its event, name the seats that it covers.
+    sizes = ruled.groupBy(F.col("id").alias("event_id")).agg(F.max("rows_count").alias("rows_count"),
+                                                             F.max("seats_per_row").alias("seats_per_row"))
+
+    def covered(low: str, high: str, size: str) -> F.Column:
+        first, last = F.greatest(F.lit(1), low), F.least(size, high)
+        return F.explode(F.when(first <= last, F.sequence(first, last)))
+
+    hits = (rules.join(sizes, "event_id")
+            .withColumn("row_no", covered("row_from", "row_to", "rows_count"))
+            .withColumn("seat_number", covered("seat_from", "seat_to", "seats_per_row"))
+            .select("event_id", "row_no", "seat_number", "priority", "rule_id",
+                    *[F.col(a).alias(f"r_{a}") for a in ("sector", "seat_type", "price", "status")]))
     rank = F.struct("priority", "rule_id")
     picked = hits.groupBy("event_id", "row_no", "seat_number").agg(*[
         F.max_by(F.col(f"r_{a}"), F.when(F.col(f"r_{a}").isNotNull(), rank)).alias(f"p_{a}")
@@ -196,7 +200,8 @@ def event_seat_maps(t: Tables, ids: DataFrame) -> DataFrame:
     """Public event pages for the requested ids (column ``event_id``): counts
     and the ordered seat map of active events; others are not found."""
     wanted = ids.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
-    public = t.events.filter(F.col("status") == "active")
+    public = t.events.filter(F.col("status") == "active").join(wanted.withColumnRenamed("event_id", "id"), "id", "left_semi")
+    t = t.replace(seats=t.seats.join(wanted, "event_id", "left_semi").select(*t.seats.columns))
     found = events_with_counts(t, public).select("event_id", "seats_total", "seats_available") \
         .join(seat_lists(t.seats), "event_id", "left")
     out = wanted.join(found.withColumn("found", F.lit(True)), "event_id", "left")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatflow.operators import booking, changes, identity, integrity
+from seatflow.operators import booking, changes, integrity
 from seatflow.sources.commands import parse_admin_commands, quarantine
 from seatflow.sources.snapshot import table_counts, write_snapshot
 from seatflow.sources.tables import Tables, load_tables, read_log
@@ -34,7 +34,7 @@ def _persist(t: Tables, outcomes: DataFrame, out: str, parsed: DataFrame | None
     return table_counts(write_snapshot(t, f"{out}/snapshot"))
 
 
-def apply_bookings(spark: SparkSession, path: str, out: str, salt: str = identity.DEFAULT_SALT) -> DataFrame:
+def apply_bookings(spark: SparkSession, path: str, out: str, salt: str | None = None) -> DataFrame:
     """Book every request of the log: new reservations, links and reserved seats."""
     result = booking.book_seats(load_tables(spark, path), read_log(spark, path, "booking_requests"), salt)
     return _persist(result.tables, result.outcomes, out)

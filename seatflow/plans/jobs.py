@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatflow.operators import booking, catalog, changes, identity, integrity, reports, seating, validation
+from seatflow.operators import booking, catalog, changes, integrity, reports, seating, validation
 from seatflow.session import scratch_path
 from seatflow.sources import commands, documents, snapshot
 from seatflow.sources.tables import load_tables, read_log, read_table
@@ -243,9 +243,10 @@ def reservations_without_seats(spark: SparkSession, path: str) -> DataFrame:
 SALT_KEY = "spark.seatflow.codeSalt"
 
 
-def code_salt(spark: SparkSession) -> str:
-    """Secret salt for reservation codes, from the session configuration."""
-    return spark.conf.get(SALT_KEY, identity.DEFAULT_SALT)
+def code_salt(spark: SparkSession) -> str | None:
+    """The secret behind reservation codes, from the session configuration; where
+    it names none, jobs draw one from the stored reservations."""
+    return spark.conf.get(SALT_KEY, None)
 
 
 def booking_log(spark: SparkSession, path: str) -> DataFrame:

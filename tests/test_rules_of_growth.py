@@ -30,6 +30,21 @@ def test_every_row_gets_a_code_after_many_clashes(spark, monkeypatch):
     assert None not in codes and len(set(codes)) == 30 and "R-000000" not in codes
 
 
+def test_first_codes_of_different_commands_never_clash(spark):
+    codes = spark.range(200000).select(identity.code_candidate(F.col("id"), 0, "one").alias("a"),
+                                       identity.code_candidate(F.col("id"), 0, "two").alias("b"))
+    got = codes.agg(F.count_distinct("a"), F.count_distinct("b"), F.count_if(F.col("a") == F.col("b")),
+                    F.count_if(F.col("a").rlike("^R-[0-9A-Z]{6}$"))).first()
+    assert got[:2] == (200000, 200000) and got[2] < 5 and got[3] == 200000
+
+
+def test_own_secret_ignores_order_and_repeats_but_not_contacts(spark, small_dir):
+    stored = load_tables(spark, small_dir).reservations
+    secret = identity.own_secret(stored)
+    assert secret == identity.own_secret(stored.union(stored).repartition(5))
+    assert secret != identity.own_secret(stored.withColumn("email", F.concat(F.lit("x"), "email")))
+
+
 def test_full_code_space_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(identity, "CODE_SPACE", 1)
     monkeypatch.setattr(identity, "CHECK_ROOM_EVERY", 2)
