@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatflow.operators import booking, catalog, changes, integrity, reports, seating, validation
+from seatflow.operators import booking, catalog, changes, integrity, offers, privacy, reports, seating, validation
 from seatflow.session import scratch_path
 from seatflow.sources import commands, documents, snapshot
 from seatflow.sources.tables import load_tables, read_log, read_table
@@ -304,6 +304,22 @@ def booking_outcome_summary(spark: SparkSession, path: str) -> DataFrame:
     return booking.booking_outcome_summary(log, result)
 
 
+def seat_offers(spark: SparkSession, path: str) -> DataFrame:
+    """Free seats side by side for everyone whom the on-sale left with nothing."""
+    t, log = load_tables(spark, path), booking_log(spark, path)
+    return offers.seat_offers(t, log, booking.book_seats(t, log, code_salt(spark)))
+
+
+PERSON_SECRET_KEY = "spark.seatflow.personSecret"
+
+
+def pseudonymised_activity(spark: SparkSession, path: str) -> DataFrame:
+    """All booking activity with pseudonyms for people. Set the secret behind them
+    in the session configuration to get the same ones on every run."""
+    return privacy.pseudonymised_activity(load_tables(spark, path).reservations, booking_log(spark, path),
+                                          read_log(spark, path, "cancel_requests"), spark.conf.get(PERSON_SECRET_KEY, None))
+
+
 def event_demand_vs_capacity(spark: SparkSession, path: str) -> DataFrame:
     """Demand against free capacity per event."""
     return booking.event_demand_vs_capacity(load_tables(spark, path), booking_log(spark, path))
