@@ -2,11 +2,12 @@
 
 The patterns find assignments to names such as "password", cloud access keys
 and long hexadecimal strings. The random field adds secrets of other forms. It
-tags the tokens around every long token with a digit as begin, inside or
-outside of a secret, from the token's shape, the neighbouring words and
-features of the whole file, and Viterbi decoding gives the best tags. It is
-trained on a bounded sample, whose tags come from the patterns; each secret is
-also shown spelled in mixed-case letters and digits, as other issuers do.
+tags the tokens around long tokens, names such as "pwd:" and addresses with a
+login as begin, inside or outside of a secret, from the token's shape, the
+neighbouring words and features of the whole file, and Viterbi decoding gives the
+best tags. It is trained on a bounded sample, whose tags come from the patterns.
+Each secret is also shown in other spellings and in forms that no pattern knows,
+beside the same forms with an ordinary word, which is no secret.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,20 @@ KINDS = ("assign", "access", "hex", "tagged")
 
 #: Documents that the random field is trained on, and windows taken from each.
 TRAINING_ROWS, TRAINING_WINDOWS = 10_000, 20
+#: Tokens that a training window has at most; texts are tagged in whole windows.
+TRAINING_TOKENS = 64
+#: Ways to write a secret that the patterns miss; the tagger learns from them.
+FORMS = ("pwd: {short}", "pwd={short}", "credentials = {short}", "auth={short}", "https://admin:{short}@example.org/",
+         "mysql://root:{short}@db:3306/shop", "auth key {letters}", "private key: {letters}")
+#: Long tokens that are no secrets; the tagger learns these too.
+ORDINARY = ("https://example.org/{word}/2024/{word}", "{word}{word}{word}", "{word}-2024-{word}", "{word}_{word}_{word}.txt")
 #: Characters read before and after a long token.
 BEFORE, AFTER = 48, 24
 OUTSIDE, BEGIN, INSIDE = range(3)
 
-_LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
+_LOOK = re.compile(r"""(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}
+    | (?i:pass|pwd|secret|token|key|auth|cred|private)[A-Za-z_]*["']?\x20?[:=]
+    | ://[^\s/:@]{1,64}:[^\s/@]{1,64}@""", re.VERBOSE)
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\sA-Za-z0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _CUES = re.compile(r"pass|secret|token|key|auth|cred|pwd|private", re.IGNORECASE)
@@ -76,19 +87,30 @@ def _file(text: str) -> tuple[str, ...]:
     return (f"file lines {min(int(math.log2(len(text) / lines + 1)), 10)}", f"file assigns {min(int(2 * assigns / lines), 4)}")
 
 
-def windows(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]]:
-    """Token places and token features around every long token with a digit;
-    windows that touch are one. Elsewhere nothing has a secret's shape."""
+def _worth_a_look(found: str) -> bool:
+    """Whether a match of _LOOK is more than a long ordinary word."""
+    return len(found) >= 20 or found[-1] in ":=@" or bool(_DIGIT.search(found) or _CUES.search(found))
+
+
+def _plain(token: str) -> bool:
+    """Whether a token is too short for a secret, unless it mixes letters and digits."""
+    return len(token) < 12 and not (len(token) >= 6 and _DIGIT.search(token) and not token.isdigit())
+
+
+def windows(text: str, file: tuple[str, ...] | None = None) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]]:
+    """Token places and token features around every place where a secret may be;
+    windows that touch are one. ``file`` has the features of the whole file where
+    ``text`` is only a part of it."""
     areas: list[list[int]] = []
-    for m in _LONG.finditer(text):
-        if not _DIGIT.search(text, *m.span()):
+    for m in _LOOK.finditer(text):
+        if not _worth_a_look(m[0]):
             continue
         first, last = max(0, m.start() - BEFORE), m.end() + AFTER
         if areas and first <= areas[-1][1]:
             areas[-1][1] = last
         else:
             areas.append([first, last])
-    file = _file(text) if areas else ()
+    file = file or (_file(text) if areas else ())
     for first, last in areas:
         while first and text[first - 1].isalnum():
             first -= 1
@@ -98,11 +120,16 @@ def windows(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]
         cues = [bool(_CUES.search(w)) if len(w) < 40 else False for w in words]
         rows = []
         for i, shape in enumerate(shapes):
-            plain = len(words[i]) < 12
+            plain = _plain(words[i])
             row = ["bias", *shape, f"plain {plain}", f"cue near {not plain and any(cues[max(0, i - 4):i])}"]
             row += [f"before {s}" for s in (shapes[i - 1][:1] if i else ("start",))]
             row += [f"after {s}" for s in (shapes[i + 1][:1] if i + 1 < len(shapes) else ("end",))]
-            rows.append(row if plain else [*row, *file])
+            if not plain:
+                name, _, value = words[i].partition("=")
+                if value:
+                    row += [f"named {bool(_CUES.search(name))}", f"named value plain {_plain(value)}"]
+                row += [*file, *{f"word {w.lower()}" for w in words[max(0, i - 3):i] if w.isalpha() and len(w) < 12}]
+            rows.append(row)
         yield tokens, rows
 
 
@@ -130,6 +157,27 @@ def _respelled(text: str, tokens: list[tuple[int, int]], tags: list[int]) -> str
     return "".join(out)
 
 
+def _in_other_forms(text: str, span: Span) -> Iterator[tuple[list[list[str]], list[int]]]:
+    """Features and tags of a match's surroundings with one of FORMS in its place,
+    once with a secret and once with an ordinary word."""
+    _, start, end = span
+    digest = hashlib.sha512(text[start:end].encode("utf-8", "replace")).digest()
+    letters = "".join(chr((65 if b & 1 else 97) + (b >> 1) % 26) for b in digest)
+    before, after = text[max(0, start - BEFORE):start], text[end:end + AFTER]
+    forms, file = [FORMS[(digest[0] + k) % len(FORMS)] for k in (0, 3)], _file(text)
+    short = f"{letters[:3]}{digest[1] % 10}{letters[3:5 + digest[2] % 4]}{digest[3] % 100}"
+    word = next(iter(re.findall("[a-z]{6,11}", before + after)), "required")
+    real, ordinary = {"short": short, "letters": letters[:24 + digest[4] % 16]}, {"short": word, "letters": word}
+    shown = [(form.format(**secret), form.index("{"), tag) for form, (secret, tag) in product(forms, ((real, BEGIN), (ordinary, OUTSIDE)))]
+    shown.append((ORDINARY[digest[5] % len(ORDINARY)].format(word=word), 0, OUTSIDE))
+    for written, at, tag in shown:
+        part = f"{before} {written} {after}"
+        at += len(before) + 1
+        for tokens, rows in windows(part, file):
+            tags = _tags(tokens, pattern_spans(part))
+            yield rows, [tag if a <= at < b else own for (a, b), own in zip(tokens, tags)]
+
+
 @dataclass(frozen=True)
 class SecretTagger:
     """Feature weights for each tag, and transitions between neighbouring tags."""
@@ -188,13 +236,17 @@ def fit_tagger(docs: DataFrame, rows: int = TRAINING_ROWS, steps: int = 150) ->
                     if k == TRAINING_WINDOWS:
                         break
                     own = _tags(tokens, spans)
-                    features.append(found[:64])
-                    tags.append(own[:64])
+                    features.append(found[:TRAINING_TOKENS])
+                    tags.append(own[:TRAINING_TOKENS])
                     other = _respelled(text, tokens, own)
-                    for _, rows_ in windows(other) if other else ():
+                    for _, rows_ in windows(other, _file(text)) if other else ():
                         if len(rows_) == len(own):
-                            features.append(rows_[:64])
-                            tags.append(own[:64])
+                            features.append(rows_[:TRAINING_TOKENS])
+                            tags.append(own[:TRAINING_TOKENS])
+                for span in spans[:TRAINING_WINDOWS]:
+                    for rows_, own in _in_other_forms(text, span):
+                        features.append(rows_[:TRAINING_TOKENS])
+                        tags.append(own[:TRAINING_TOKENS])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(features, pa.list_(pa.list_(pa.string()))), pa.array(tags, pa.list_(pa.int64()))],
                 ["features", "tags"])
