@@ -11,6 +11,7 @@ from seatflow.plans import jobs
 
 JOBS = [
     "event_revenue",
+    "event_sales_timeline",
 ]
 
 
