@@ -12,6 +12,7 @@ from seatflow.plans import jobs
 JOBS = [
     "event_revenue",
     "event_sales_timeline",
+    "ledger_search_terms",
 ]
 
 
