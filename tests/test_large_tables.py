@@ -13,6 +13,7 @@ JOBS = [
     "event_revenue",
     "event_sales_timeline",
     "ledger_search_terms",
+    "recent_reservations",
 ]
 
 
