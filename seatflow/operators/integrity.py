@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatflow.session import materialize
-from seatflow.sources.tables import Tables
+from seatflow.sources.tables import Tables, large
 
 
 #: References between the tables: table, its column, the rule's name, and the table referred to.
@@ -104,7 +104,7 @@ def reservations_without_seats(t: Tables) -> DataFrame:
     """Reservations no ticket can show: event missing, no link, or links only
     to missing seats."""
     seats = t.seats.select(F.col("id").alias("seat_id"), F.lit(1).alias("seat_ok"))
-    per = t.links.select("reservation_id", "seat_id").join(seats, "seat_id", "left") \
+    per = t.links.select("reservation_id", "seat_id").join(large(seats), "seat_id", "left") \
         .groupBy("reservation_id").agg(F.count(F.lit(1)).alias("n_links"),
                                        F.count("seat_ok").alias("n_seats"))
     ev = t.events.select(F.col("id").alias("event_id"), F.lit(True).alias("event_ok"))

@@ -14,6 +14,7 @@ JOBS = [
     "event_sales_timeline",
     "ledger_search_terms",
     "recent_reservations",
+    "reservations_without_seats",
 ]
 
 
