@@ -15,6 +15,7 @@ JOBS = [
     "ledger_search_terms",
     "recent_reservations",
     "reservations_without_seats",
+    "search_reservations",
 ]
 
 
