@@ -16,6 +16,7 @@ JOBS = [
     "recent_reservations",
     "reservations_without_seats",
     "search_reservations",
+    "seat_link_history",
 ]
 
 
