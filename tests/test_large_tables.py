@@ -17,6 +17,7 @@ JOBS = [
     "reservations_without_seats",
     "search_reservations",
     "seat_link_history",
+    "book_seats",
 ]
 
 
