@@ -18,6 +18,7 @@ JOBS = [
     "search_reservations",
     "seat_link_history",
     "book_seats",
+    "seat_offers",
 ]
 
 
