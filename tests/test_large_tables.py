@@ -19,6 +19,7 @@ JOBS = [
     "seat_link_history",
     "book_seats",
     "seat_offers",
+    "ticket_lookup",
 ]
 
 
