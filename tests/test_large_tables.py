@@ -20,6 +20,7 @@ JOBS = [
     "book_seats",
     "seat_offers",
     "ticket_lookup",
+    "validate_seat_edits",
 ]
 
 
