@@ -21,6 +21,7 @@ JOBS = [
     "seat_offers",
     "ticket_lookup",
     "validate_seat_edits",
+    "booker_success",
 ]
 
 
