@@ -22,6 +22,7 @@ JOBS = [
     "ticket_lookup",
     "validate_seat_edits",
     "booker_success",
+    "booking_codes",
 ]
 
 
