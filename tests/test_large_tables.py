@@ -23,6 +23,7 @@ JOBS = [
     "validate_seat_edits",
     "booker_success",
     "booking_codes",
+    "booking_outcome_summary",
 ]
 
 
