@@ -24,6 +24,7 @@ JOBS = [
     "booker_success",
     "booking_codes",
     "booking_outcome_summary",
+    "booking_tickets",
 ]
 
 
