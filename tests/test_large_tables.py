@@ -25,6 +25,7 @@ JOBS = [
     "booking_codes",
     "booking_outcome_summary",
     "booking_tickets",
+    "cancelled_event_refunds",
 ]
 
 
