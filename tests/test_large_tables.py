@@ -26,6 +26,7 @@ JOBS = [
     "booking_outcome_summary",
     "booking_tickets",
     "cancelled_event_refunds",
+    "category_summary",
 ]
 
 
