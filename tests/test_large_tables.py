@@ -27,6 +27,7 @@ JOBS = [
     "booking_tickets",
     "cancelled_event_refunds",
     "category_summary",
+    "check_booking_availability",
 ]
 
 
