@@ -28,6 +28,7 @@ JOBS = [
     "cancelled_event_refunds",
     "category_summary",
     "check_booking_availability",
+    "customer_bookings",
 ]
 
 
