@@ -29,6 +29,7 @@ JOBS = [
     "category_summary",
     "check_booking_availability",
     "customer_bookings",
+    "dashboard_figures",
 ]
 
 
