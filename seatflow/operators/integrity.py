@@ -75,14 +75,14 @@ def check_constraints(t: Tables) -> DataFrame:
 def active_holders(t: Tables) -> DataFrame:
     """Per seat id: the distinct active reservations linking it."""
     active = t.reservations.filter(F.col("status") == "active").select(F.col("id").alias("reservation_id"))
-    return t.links.select("reservation_id", "seat_id").join(active, "reservation_id") \
+    return t.links.select("reservation_id", "seat_id").join(large(active), "reservation_id") \
         .groupBy("seat_id").agg(F.array_sort(F.collect_set("reservation_id")).alias("holders_ids"))
 
 
 def double_booked_seats(t: Tables) -> DataFrame:
     """Existing seats held by two or more distinct active reservations."""
     seats = t.seats.select(F.col("id").alias("seat_id"), "event_id")
-    held = active_holders(t).join(seats, "seat_id")
+    held = active_holders(t).join(large(seats), "seat_id")
     return held.select("seat_id", "event_id", F.size("holders_ids").cast("bigint").alias("holders"),
                        F.col("holders_ids").alias("reservation_ids")).filter(F.col("holders") >= 2)
 

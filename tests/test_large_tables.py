@@ -30,6 +30,7 @@ JOBS = [
     "check_booking_availability",
     "customer_bookings",
     "dashboard_figures",
+    "double_booked_seats",
 ]
 
 
