@@ -31,6 +31,7 @@ JOBS = [
     "customer_bookings",
     "dashboard_figures",
     "double_booked_seats",
+    "edit_seats",
 ]
 
 
