@@ -32,6 +32,7 @@ JOBS = [
     "dashboard_figures",
     "double_booked_seats",
     "edit_seats",
+    "stream_bookings",
 ]
 
 
