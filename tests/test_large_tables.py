@@ -33,6 +33,7 @@ JOBS = [
     "double_booked_seats",
     "edit_seats",
     "stream_bookings",
+    "stream_availability",
 ]
 
 
