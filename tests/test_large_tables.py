@@ -37,8 +37,12 @@ JOBS = [
 ]
 
 
-def copied_seats(plan: str) -> list[str]:
-    """The parts of a printed plan that copy a row for each seat to all tasks."""
+#: In a printed plan, the counts for each event.
+PER_EVENT = r"Aggregate\(keys=\[event_id#\d+L?\]"
+
+
+def copied_parts(plan: str) -> list[str]:
+    """The parts of a printed plan whose rows are copied to all tasks."""
     lines, found = plan.split("\n"), []
     for i, line in enumerate(lines):
         at = line.find("BroadcastExchange")
@@ -49,15 +53,19 @@ def copied_seats(plan: str) -> list[str]:
             if len(re.match(r"[\s:+-]*", other)[0]) <= at:
                 break
             below.append(other)
-        part = "\n".join(below)
-        # what is counted for each event, or joined and then found to be small, may be copied
-        if "/seats.parquet" in part and not re.search(r"Join|Aggregate\(keys=\[event_id#\d+L?\]", part):
-            found.append(part)
+        found.append("\n".join(below))
     return found
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name):
+def copied_seats(plan: str) -> list[str]:
+    """The parts of a printed plan that copy a row for each seat to all tasks."""
+    # what is counted for each event, or joined and then found to be small, may be copied
+    return [part for part in copied_parts(plan)
+            if "/seats.parquet" in part and "Join" not in part and not re.search(PER_EVENT, part)]
+
+
+def plans_of(spark, small_dir, monkeypatch, name: str) -> list[str]:
+    """The printed plans of a job and of every table that it writes on the way."""
     plans = []
     write = DataFrameWriter.parquet
 
@@ -71,5 +79,21 @@ def test_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name):
         plans.append(getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString())
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+    return plans
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name):
+    plans = plans_of(spark, small_dir, monkeypatch, name)
     assert any("/seats.parquet" in plan for plan in plans)
     assert [part for plan in plans for part in copied_seats(plan)] == []
+
+
+@pytest.mark.parametrize("name, rows", [
+    ("ticket_lookup", "/cancel_requests.parquet"),
+])
+def test_codes_and_new_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name, rows):
+    plans = plans_of(spark, small_dir, monkeypatch, name)
+    assert any(rows in plan for plan in plans)
+    assert [part for plan in plans for part in copied_parts(plan)
+            if rows in part and not re.search(PER_EVENT, part)] == []
