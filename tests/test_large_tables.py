@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from seatflow.operators import seating
 from seatflow.plans import jobs
 
 JOBS = [
@@ -91,9 +92,17 @@ def test_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name):
 
 @pytest.mark.parametrize("name, rows", [
     ("ticket_lookup", "/cancel_requests.parquet"),
+    ("generate_seats_from_rules", "Generate explode"),
 ])
 def test_codes_and_new_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name, rows):
     plans = plans_of(spark, small_dir, monkeypatch, name)
     assert any(rows in plan for plan in plans)
     assert [part for plan in plans for part in copied_parts(plan)
             if rows in part and not re.search(PER_EVENT, part)] == []
+
+
+def test_rules_make_seats_in_several_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(seating, "SEATS_PER_TASK", 20, raising=False)
+    plan, = plans_of(spark, small_dir, monkeypatch, "generate_seats_from_rules")
+    tasks = [int(n) for n in re.findall(r"RoundRobinPartitioning\((\d+)\)", plan)]
+    assert len(tasks) == 2 and min(tasks) > 1
