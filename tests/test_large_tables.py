@@ -93,6 +93,7 @@ def test_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name):
 @pytest.mark.parametrize("name, rows", [
     ("ticket_lookup", "/cancel_requests.parquet"),
     ("booking_codes", "/reservations.parquet"),
+    ("seat_offers", "_booked#"),
     ("generate_seats_from_rules", "Generate explode"),
 ])
 def test_codes_and_new_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name, rows):
