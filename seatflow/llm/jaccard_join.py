@@ -40,6 +40,10 @@ LONG_LIST = 24
 #: affects the speed only.
 SLOT_BITS = 18
 
+#: Places in the marks that show which texts a comparison needs. They are as large
+#: for any number of texts; a text marked without need costs its transport only.
+MARKS = 1 << 24
+
 _PREFIX = "doc_id long, n_shingles long, shingle_set binary, prefix array<long>, base int, matches int"
 
 
@@ -112,19 +116,31 @@ def _posting_lists(signed: DataFrame, classes: DataFrame) -> DataFrame:
     weight; ``level`` is the number of matches from which on a member's prefix
     holds them, and ``lone`` counts its prefix shingles that no other text has. Texts
     that share fewer prefix shingles than they ask for are similar to none."""
-    first = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    entries = first.select(F.col("doc_id").alias("id"), "base", F.posexplode("prefix").alias("at", "token")).select(
+    entries = signed.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "base", F.posexplode("prefix").alias("at", "token")).select(
         "id", "token", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).cast("byte").alias("level"))
-    # most shingles are in one text only, so little is left after this join
+    # most shingles are in one text only, so little is left after this join; copies of
+    # a text are left out after it, when that no longer moves all prefixes
     often = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
-    shared = materialize(entries.join(often, "token"), "entries")
-    lists = shared.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id", "level")).alias("x"), F.bit_xor(F.xxhash64("level", "id")).alias("y"))
-    members = shared.join(lists, "token").groupBy(F.xxhash64("n", "x", "y").alias("key"), "id", "level").agg(F.count(F.lit(1)).alias("weight"))
-    lone = shared.groupBy("id").agg(F.count(F.lit(1)).alias("n")).join(classes, "id").where("n >= matches").select(
+    shared = materialize(entries.join(often, "token").join(classes.select("id"), "id", "left_semi"), "entries")
+    lists = shared.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id", "level")).alias("x"), F.bit_xor(F.xxhash64("level", "id")).alias("y")).where("n > 1")
+    members = materialize(shared.join(lists, "token").groupBy(F.xxhash64("n", "x", "y").alias("key"), "id", "level").agg(F.count(F.lit(1)).alias("weight")), "members")
+    lone = members.groupBy("id").agg(F.sum("weight").alias("n")).join(classes, "id").where("n >= matches").select(
         "id", "n_shingles", "matches", (F.col("length") - F.col("n")).alias("lone"))
     return members.join(lone, "id")
 
 
+def _marked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is among ``ids``, and a few others. They are
+    found where they are read, so the other texts are never moved."""
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    marks = ids.select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("at")) \
+        .distinct().repartition("part").groupBy("part").agg(F.bitmap_construct_agg("at").alias("marks"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "part") \
+        .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare the full shingle sets of the pairs (a, b, wide): adds n_a, both (how
     many they share), linked and, for wide pairs, other: the prefix of what only ``a``
@@ -160,8 +176,8 @@ def _compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     pairs = materialize(pairs, "pairs")
     joined = pairs
     for end in ("a", "b"):
-        own = texts.withColumnRenamed("id", end).join(pairs.select(end).distinct(), end, "left_semi")
-        joined = joined.join(own.withColumnRenamed("text", f"text_{end}"), end)
+        own = _marked(texts, pairs.select(F.col(end).alias("id")))
+        joined = joined.join(own.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
     found = joined.select("a", "b", "wide", "text_a", "text_b").mapInArrow(
         compare, "a long, b long, wide boolean, n_a long, both long, linked boolean, other array<long>")
     return materialize(found, "compared")
@@ -238,19 +254,18 @@ def link_texts(signed: DataFrame, classes: DataFrame, docs: DataFrame, words: in
     """(node, component) for all classes that are similar to another one.
     ``docs`` (id, text) holds their texts."""
     lists = materialize(_posting_lists(signed, classes), "lists")
-    texts = materialize(docs.join(lists.select("id").distinct(), "id", "left_semi"), "texts")
 
     # the most promising hub of every text joins most of the similar ones at once
     stars = _stars(lists.withColumn("component", F.col("id")), percent)
     best = stars.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("best"))
-    compared = _compare(stars.join(best, "a").where("wide or b = best").select("a", "b", "wide"), texts, words, percent)
+    compared = _compare(stars.join(best, "a").where("wide or b = best").select("a", "b", "wide"), docs, words, percent)
     links = compared.where("linked").select("a", "b")
     joined = components(links)
 
     around = _with_component(compared.where("wide"), joined, "a")
     pairs = (_pairs_of_short_lists(_with_component(lists, joined), percent)
              .union(_short_pairs(around, percent)).union(_pairs_beside_hub(around, percent)))
-    more = _compare(pairs.distinct().withColumn("wide", F.lit(False)), texts, words, percent)
+    more = _compare(pairs.distinct().withColumn("wide", F.lit(False)), docs, words, percent)
     return components(links.union(more.where("linked").select("a", "b")))
 
 

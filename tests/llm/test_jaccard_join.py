@@ -86,3 +86,16 @@ def test_rows_without_id_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (None, "other words"), (5, text + " end")], "doc_id long, text string")
     got = sorted(map(tuple, jaccard_join.join_similar(docs).collect()), key=str)
     assert got == sorted([(None, 36, 3), (3, 36, 3), (3, 36, 3), (None, 1, None), (5, 37, 3)], key=str)
+
+
+def test_a_comparison_moves_only_texts_that_it_needs(spark, monkeypatch):
+    texts = spark.range(2000).selectExpr("id", "concat('text ', id) AS text")
+    moved = []
+    marked = jaccard_join._marked
+    monkeypatch.setattr(jaccard_join, "_marked", lambda *args: moved.append(marked(*args)) or moved[-1])
+    pairs = spark.createDataFrame([(7, 3, False), (1999, 3, False)], "a long, b long, wide boolean")
+    found = jaccard_join._compare(pairs, texts, 1, 30)
+    assert {(r.a, r.b, r.linked) for r in found.collect()} == {(7, 3, True), (1999, 3, True)}
+    for rows, needed in zip(moved, [{7, 1999}, {3}], strict=True):
+        got = {r.id for r in rows.collect()}
+        assert needed <= got and len(got) < 10
