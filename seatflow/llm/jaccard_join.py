@@ -118,10 +118,11 @@ def _posting_lists(signed: DataFrame, classes: DataFrame) -> DataFrame:
     that share fewer prefix shingles than they ask for are similar to none."""
     entries = signed.where("n_shingles > 0").select(F.col("doc_id").alias("id"), "base", F.posexplode("prefix").alias("at", "token")).select(
         "id", "token", F.greatest(F.lit(1), F.col("at") - F.col("base") + 2).cast("byte").alias("level"))
-    # most shingles are in one text only, so little is left after this join; copies of
-    # a text are left out after it, when that no longer moves all prefixes
+    # most shingles are in one text only, so little is left after this join; it is written
+    # before copies of a text are left out, else Spark would move all prefixes for that
     often = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
-    shared = materialize(entries.join(often, "token").join(classes.select("id"), "id", "left_semi"), "entries")
+    shared = materialize(entries.join(often, "token"), "entries")
+    shared = materialize(shared.join(classes.select("id"), "id", "left_semi"), "shared")
     lists = shared.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id", "level")).alias("x"), F.bit_xor(F.xxhash64("level", "id")).alias("y")).where("n > 1")
     members = materialize(shared.join(lists, "token").groupBy(F.xxhash64("n", "x", "y").alias("key"), "id", "level").agg(F.count(F.lit(1)).alias("weight")), "members")
     lone = members.groupBy("id").agg(F.sum("weight").alias("n")).join(classes, "id").where("n >= matches").select(
