@@ -97,6 +97,7 @@ def test_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name):
     ("generate_seats_from_rules", "Generate explode"),
     ("booker_success", "seq#"),
     ("booking_outcome_summary", "seq#"),
+    ("stream_availability", "seq#"),
 ])
 def test_codes_and_new_seats_are_not_copied_to_all_tasks(spark, small_dir, monkeypatch, name, rows):
     plans = plans_of(spark, small_dir, monkeypatch, name)
